@@ -121,25 +121,6 @@ def daily_cadence_sql(spark: SparkSession, commit_rows: DataFrame, bridge_rows:
     )
 
 
-# Reference statement of the metric for DuckDB over the raw tables, used to
-# test both forms: a plain window over each language.
-DAILY_CADENCE_REFERENCE_SQL = """
-WITH commits AS (
-  SELECT repo_name, committer.time_sec AS time_sec,
-         strftime(committer.date AT TIME ZONE 'UTC', '%Y-%m-%d') AS date_commit
-  FROM repo_commits),
-bridge AS (
-  SELECT repo_name, l.name AS language FROM repo_languages, unnest(language) AS u(l)),
-tagged AS (
-  SELECT b.language, c.time_sec, c.date_commit FROM commits c JOIN bridge b USING (repo_name)),
-lagged AS (
-  SELECT *, lag(time_sec) OVER (PARTITION BY language ORDER BY time_sec NULLS FIRST, date_commit NULLS FIRST) AS prev
-  FROM tagged)
-SELECT language, date_commit, avg(coalesce(time_sec - prev, 0))::DOUBLE AS avg_time
-FROM lagged GROUP BY 1, 2
-"""
-
-
 def daily_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cadence over the commit and language tables stored in ``folder``."""
     return daily_cadence(inputs.commits(spark, folder), inputs.bridge(spark, folder))
