@@ -50,15 +50,20 @@ def fan_out(
     *,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
     split_by: Sequence[str] | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of ``events`` and ``bridge`` on ``key`` (one merged key column).
+    """Equi-join of ``events`` and ``bridge`` on ``key`` (one merged key column).
 
     Every event row meets every bridge row of its key, repeats included.
-    ``split_by`` names the event columns hashed to spread a hot key (default:
-    all event columns).  ``hot_rows=None`` turns the split off.
+    ``how`` is ``inner`` or ``left`` (event rows without a bridge row are
+    kept with nulls).  ``split_by`` names the event columns hashed to spread a
+    hot key (default: all event columns).  ``hot_rows=None`` turns the split
+    off.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("fan_out supports inner and left joins")
     if hot_rows is None:
-        return events.join(bridge, key, "inner")
+        return events.join(bridge, key, how)
 
     hot = F.broadcast(hot_keys(events, key, hot_rows))
     cols = list(split_by) if split_by else [c for c in events.columns]
@@ -71,4 +76,4 @@ def fan_out(
     copied_bridge = bridge.join(hot, key, "left").withColumn(
         _SPLIT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SPLITS), F.lit(1)) - F.lit(1)))
     ).drop(_SPLITS)
-    return tagged_events.join(copied_bridge, [key, _SPLIT], "inner").drop(_SPLIT)
+    return tagged_events.join(copied_bridge, [key, _SPLIT], how).drop(_SPLIT)
