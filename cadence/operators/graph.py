@@ -55,3 +55,99 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
+
+
+def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 256) -> DataFrame:
+    """``node, depth``: the longest chain of edges behind each node of a directed graph.
+
+    ``edges`` holds ``child, parent`` pairs between nodes.  A node without
+    parents has depth 0, otherwise 1 + the largest depth of its parents.
+    Nodes on a cycle, or with a cycle behind them, get a null depth.
+
+    Iterating one level per round would take as many rounds as the deepest
+    chain (the length of a repository's history).  Instead every unresolved
+    node keeps weighted edges to unresolved ancestors plus the best depth
+    already known through resolved ones; each round
+
+    * turns edges into resolved parents into known depths,
+    * lets an edge jump over an ancestor that has exactly one edge left
+      (pointer jumping: jumps double in length, so chains collapse in a
+      logarithmic number of rounds), keeping the longest weight per pair,
+    * resolves nodes whose edges are all gone.
+
+    In an acyclic graph the shallowest unresolved node always resolves, so a
+    round that resolves nothing proves that the rest lies on or above a cycle.
+
+    The state of a round is one table of rows of three kinds -- ``e`` (edge
+    ``m <- p`` of weight ``w``), ``b`` (best depth ``w`` known for unresolved
+    ``m``) and ``r`` (resolved ``m`` at depth ``w``) -- written once per round
+    under ``work_dir``, which cuts the lineage and lets a lost executor cost
+    one round only.
+    """
+    spark = nodes.sparkSession
+    root = work_dir.rstrip("/")
+
+    def state_of(k: int) -> DataFrame:
+        return spark.read.parquet(f"{root}/round={k:04d}")
+
+    first = edges.select(
+        F.col("child").alias("m"), F.col("parent").alias("p"), F.lit(1).cast("long").alias("w")
+    ).distinct()
+    roots = nodes.select(F.col("node").alias("m")).join(first.select("m"), "m", "left_anti").select(
+        "m", F.lit(None).cast("string").alias("p"), F.lit(0).cast("long").alias("w")
+    )
+    first.withColumn("kind", F.lit("e")).unionByName(roots.withColumn("kind", F.lit("r"))).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/round={0:04d}")
+    resolved_before = state_of(0).where(F.col("kind") == "r").count()
+
+    k = 0
+    for k in range(1, max_rounds + 1):
+        prev = state_of(k - 1)
+        pending = prev.where(F.col("kind") == "e").select("m", "p", "w")
+        best = prev.where(F.col("kind") == "b").select("m", F.col("w").alias("best"))
+        resolved = prev.where(F.col("kind") == "r").select("m", F.col("w").alias("depth"))
+        singles = (
+            pending.groupBy("m")
+            .agg(F.count(F.lit(1)).alias("k"), F.min("p").alias("q"), F.min("w").alias("w2"))
+            .where(F.col("k") == 1)
+            .select(F.col("m").alias("p"), "q", "w2")
+        )
+        step = (
+            pending.join(resolved.withColumnRenamed("m", "p"), "p", "left")
+            .join(singles, "p", "left")
+            .join(best.select(F.col("m").alias("p"), F.col("best").alias("p_best")), "p", "left")
+        )
+        gained = step.select(
+            "m",
+            F.when(F.col("depth").isNotNull(), F.col("w") + F.col("depth"))
+            .when(F.col("q").isNotNull(), F.col("w") + F.col("p_best"))
+            .alias("best"),
+        ).where(F.col("best").isNotNull())
+        next_edges = (
+            step.where(F.col("depth").isNull())
+            .select(
+                "m",
+                F.coalesce("q", "p").alias("p"),
+                F.when(F.col("q").isNotNull(), F.col("w") + F.col("w2")).otherwise(F.col("w")).alias("w"),
+            )
+            .groupBy("m", "p")
+            .agg(F.max("w").alias("w"))
+        )
+        next_best = best.unionByName(gained).groupBy("m").agg(F.max("best").alias("best"))
+        open_nodes = next_edges.select("m").distinct()
+        fresh = next_best.join(open_nodes, "m", "left_anti").select("m", F.col("best").alias("depth"))
+        still_best = next_best.join(fresh.select("m"), "m", "left_anti")
+        state = (
+            next_edges.withColumn("kind", F.lit("e"))
+            .unionByName(still_best.select("m", F.lit(None).cast("string").alias("p"), F.col("best").alias("w"), F.lit("b").alias("kind")))
+            .unionByName(resolved.unionByName(fresh).select("m", F.lit(None).cast("string").alias("p"), F.col("depth").alias("w"), F.lit("r").alias("kind")))
+        )
+        state.write.mode("overwrite").parquet(f"{root}/round={k:04d}")
+        written = state_of(k)
+        resolved_now = written.where(F.col("kind") == "r").count()
+        if resolved_now == resolved_before or written.where(F.col("kind") == "e").limit(1).count() == 0:
+            break
+        resolved_before = resolved_now
+    final = state_of(k).where(F.col("kind") == "r").select(F.col("m").alias("node"), F.col("w").alias("depth"))
+    return nodes.select("node").join(final, "node", "left")

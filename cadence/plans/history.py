@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import DAY_PATTERN, DAY_SECONDS, utc_date
-from cadence.operators.graph import connected_components
+from cadence.operators.graph import connected_components, longest_path_depth
 from cadence.operators.ordered import running_max, with_previous
 from cadence.plans import inputs
+from cadence.sources.snapshots import fresh_folder
 
 # End of the observed commit period: 2016-07-01T00:00:00Z.
 PERIOD_END_SEC = 1_467_331_200
@@ -118,3 +119,31 @@ def dormant_repos_query(spark: SparkSession, folder: str, idle_min: int = 180, e
     )
     idle = F.floor((F.lit(end_sec) - F.col("last_sec")) / F.lit(DAY_SECONDS)).cast("int")
     return last.select("repo_name", "last_sec", idle.alias("idle_days")).where(F.col("idle_days") >= idle_min)
+
+
+def commit_generations(raw_commits: DataFrame, work_dir: str) -> DataFrame:
+    """``commit, generation, known_parents`` for every distinct commit hash.
+
+    A commit's parents are the union of the parent arrays of all its rows,
+    restricted to hashes present in the table.  The generation is the longest
+    chain of known parents behind a commit (0 without known parents) and null
+    on or above a parent cycle.  Round states are written under ``work_dir``.
+    """
+    nodes = raw_commits.select(F.col("commit").alias("node")).distinct()
+    links = (
+        raw_commits.select(F.col("commit").alias("child"), F.explode("parent").alias("parent"))
+        .where(F.col("parent").isNotNull())
+        .distinct()
+        .join(nodes.select(F.col("node").alias("parent")), "parent", "left_semi")
+    )
+    depth = longest_path_depth(nodes, links, work_dir)
+    counts = links.groupBy(F.col("child").alias("node")).agg(F.count(F.lit(1)).cast("int").alias("known_parents"))
+    return depth.join(counts, "node", "left").select(
+        F.col("node").alias("commit"),
+        F.col("depth").alias("generation"),
+        F.coalesce("known_parents", F.lit(0)).alias("known_parents"),
+    )
+
+
+def commit_generations_query(spark: SparkSession, folder: str) -> DataFrame:
+    return commit_generations(inputs.raw_commits(spark, folder), fresh_folder(spark, "commit-generations"))

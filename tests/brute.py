@@ -110,3 +110,29 @@ def components(nodes, edges):
 def nearest_rank(values, q):
     vals = sorted(values)
     return vals[max(math.ceil(q * len(vals)), 1) - 1]
+
+
+def generations(rows):
+    """rows: [(commit, parents)] -> {commit: (generation or None, known parents)} by Kahn layering."""
+    parents = defaultdict(set)
+    for c, ps in rows:
+        parents[c].update(ps or [])
+    nodes = set(parents)
+    parents = {c: {p for p in ps if p in nodes} for c, ps in parents.items()}
+    children = defaultdict(list)
+    for c, ps in parents.items():
+        for p in ps:
+            children[p].append(c)
+    waiting = {c: len(ps) for c, ps in parents.items()}
+    gen = {c: 0 for c, n in waiting.items() if n == 0}
+    frontier = list(gen)
+    while frontier:
+        nxt = []
+        for u in frontier:
+            for c in children[u]:
+                waiting[c] -= 1
+                if waiting[c] == 0:
+                    gen[c] = 1 + max(gen[p] for p in parents[c])
+                    nxt.append(c)
+        frontier = nxt
+    return {c: (gen.get(c), len(parents[c])) for c in nodes}

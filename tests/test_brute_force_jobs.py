@@ -117,6 +117,15 @@ def test_fork_networks(spark, scale):
     assert any(size > 1 for _, size in want.values())
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_commit_generations(spark, scale):
+    folder = data_dir(scale)
+    rows = duck(folder).execute("SELECT commit, parent FROM repo_commits").fetchall()
+    want = brute.generations(rows)
+    got = {r.commit: (r.generation, r.known_parents) for r in history.commit_generations_query(spark, folder).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_approx_distinct_committers_within_bounds(spark, scale):
     folder = data_dir(scale)
