@@ -36,6 +36,20 @@ def day_label(ts: str | Column) -> Column:
     return F.date_format(utc_date(ts), DAY_PATTERN)
 
 
+def utc_day_number(ts: str | Column) -> Column:
+    """UTC calendar day of an instant as days since 1970-01-01 (``INT``).
+
+    A fixed-width day key: grouping and ``min`` on it stay in hash
+    aggregation, where a text label would fall back to sorting.
+    """
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(_DAY_MICROS)).cast("int")
+
+
+def day_number_label(days: str | Column) -> Column:
+    """``yyyy-MM-dd`` text of a day number; null stays null."""
+    return F.date_format(F.date_from_unix_date(_col(days).cast("int")), DAY_PATTERN)
+
+
 def month_label(ts: str | Column) -> Column:
     """UTC calendar month of an instant as ``yyyy-MM`` text."""
     return F.date_format(utc_date(ts), MONTH_PATTERN)

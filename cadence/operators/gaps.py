@@ -35,7 +35,12 @@ from cadence.operators.ordered import repeat_rows, running_sum, with_previous
 
 @dataclass(frozen=True)
 class GapInput:
-    """Column names of a row set the gap metric runs on."""
+    """Column names of a row set the gap metric runs on.
+
+    ``label`` must be integral (a day number, for instance): the first label
+    at an instant is a ``min`` that hash aggregation can keep in a fixed-width
+    buffer.
+    """
 
     key: str = "language"
     time: str = "time_sec"
@@ -43,9 +48,12 @@ class GapInput:
     weight: str | None = None
 
 
+# Stands for a null label: it sorts before every real day number, as nulls do.
+_NO_LABEL = -(2**62)
+
+
 def _first_label(label: str):
-    # min over (is-not-null, label): a null label sorts first, as in the ordering.
-    return F.min(F.struct(F.col(label).isNotNull().alias("h"), F.col(label).alias("v")))
+    return F.min(F.coalesce(F.col(label).cast("long"), F.lit(_NO_LABEL)))
 
 
 def instants(rows: DataFrame, spec: GapInput = GapInput()) -> tuple[DataFrame, DataFrame]:
@@ -64,9 +72,10 @@ def instants(rows: DataFrame, spec: GapInput = GapInput()) -> tuple[DataFrame, D
         _first_label(lab).alias("__first"),
         F.grouping(t).alias("__per_label"),
     )
-    counts = agg.where(F.col("__per_label") == 1).select(k, lab, "n")
+    counts = agg.where(F.col("__per_label") == 1).select(k, F.col(lab).cast("long").alias(lab), "n")
+    first = F.col("__first")
     points = agg.where((F.col("__per_label") == 0) & F.col(t).isNotNull()).select(
-        k, t, F.col("__first.v").alias(lab), "n"
+        k, t, F.when(first != F.lit(_NO_LABEL), first).alias(lab), "n"
     )
     return counts, points
 

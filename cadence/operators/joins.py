@@ -13,10 +13,13 @@ all of them to one task.  :func:`fan_out` splits such hot keys:
 4. The join runs on ``(key, split)``, so each task receives at most about
    ``hot_rows`` rows of any key.
 
-Cold keys keep split 0 and are joined exactly as before.  The bridge side is
-not hinted: Spark broadcasts it when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` (and AQE does so at runtime with the
-measured size), otherwise it is a sort-merge join.  Null keys never match.
+Cold keys keep split 0 and are joined exactly as before.  Null keys never
+match.
+
+Before any of this, the bridge's rows are counted.  A bridge of at most
+``broadcast_rows`` rows is broadcast: the events are then joined where they
+lie, nothing of theirs is shuffled and no key can be hot.  The split is the
+way beyond that bound, for bridges too large to copy to every executor.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 2_000_000
+# Largest bridge copied to every executor: a few narrow columns, well under
+# the memory an executor sets aside for broadcast tables.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 _SPLITS = "__splits"
 _SPLIT = "__split"
@@ -51,6 +57,7 @@ def fan_out(
     hot_rows: int | None = DEFAULT_HOT_ROWS,
     split_by: Sequence[str] | None = None,
     how: str = "inner",
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Equi-join of ``events`` and ``bridge`` on ``key`` (one merged key column).
 
@@ -58,10 +65,13 @@ def fan_out(
     ``how`` is ``inner`` or ``left`` (event rows without a bridge row are
     kept with nulls).  ``split_by`` names the event columns hashed to spread a
     hot key (default: all event columns).  ``hot_rows=None`` turns the split
-    off.
+    off.  ``broadcast_rows`` is the largest bridge that is broadcast
+    instead (``None``: never broadcast); checking it counts the bridge.
     """
     if how not in ("inner", "left"):
         raise ValueError("fan_out supports inner and left joins")
+    if broadcast_rows is not None and bridge.count() <= broadcast_rows:
+        return events.join(F.broadcast(bridge), key, how)
     if hot_rows is None:
         return events.join(bridge, key, how)
 

@@ -21,12 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.functions.labels import DAY_SECONDS
-from cadence.operators.gaps import GapInput, gap_totals, mean_gap
+from pyspark.sql import functions as F
+
+from cadence.functions.labels import DAY_SECONDS, day_number_label
+from cadence.operators.gaps import GapInput, gap_totals
 from cadence.operators.joins import DEFAULT_HOT_ROWS
 from cadence.plans import inputs
 
-CADENCE = GapInput(key="language", time="time_sec", label="date_commit", weight="__w")
+CADENCE = GapInput(key="language", time="time_sec", label="__day", weight="__w")
 
 
 def daily_totals(
@@ -41,7 +43,15 @@ def daily_totals(
     Coarser calendars (weeks, months, trailing windows) are sums of these.
     """
     tagged = inputs.tag(commit_rows, bridge_rows, hot_rows=hot_rows)
-    return gap_totals(tagged, CADENCE, width)
+    totals = gap_totals(tagged, CADENCE, width)
+    return totals.select("language", day_number_label("__day").alias("date_commit"), "rows", "gap_sum")
+
+
+def cadence_from_totals(totals: DataFrame) -> DataFrame:
+    """``language, date_commit, avg_time`` = gap_sum / rows."""
+    return totals.select(
+        "language", "date_commit", (F.col("gap_sum").cast("double") / F.col("rows").cast("double")).alias("avg_time")
+    )
 
 
 def daily_cadence(
@@ -54,11 +64,12 @@ def daily_cadence(
 ) -> DataFrame:
     """``language, date_commit, avg_time`` from flat commits and bridge rows.
 
-    ``commit_rows`` needs ``repo_name, time_sec, date_commit``;
+    ``commit_rows`` needs ``repo_name, time_sec, __day`` (see
+    :func:`cadence.plans.inputs.with_days`);
     ``bridge_rows`` needs ``repo_name, language``.  The result is sorted by
     day, then language, unless ``ordered`` is false.
     """
-    out = mean_gap(daily_totals(commit_rows, bridge_rows, hot_rows=hot_rows, width=width), CADENCE)
+    out = cadence_from_totals(daily_totals(commit_rows, bridge_rows, hot_rows=hot_rows, width=width))
     return out.orderBy("date_commit", "language") if ordered else out
 
 
@@ -67,17 +78,16 @@ DAILY_CADENCE_SPARK_SQL = """
 WITH tagged AS (
   SELECT b.language,
          c.time_sec,
-         date_format(date_from_unix_date(CAST(floor(unix_micros(c.date) / 86400000000) AS INT)),
-                     'yyyy-MM-dd') AS date_commit
+         CAST(floor(unix_micros(c.date) / 86400000000) AS BIGINT) AS day
   FROM {commits} c JOIN {bridge} b USING (repo_name)
 ),
 grouped AS (
-  SELECT language, date_commit, time_sec,
+  SELECT language, day, time_sec,
          count(*) AS n,
-         min(named_struct('h', date_commit IS NOT NULL, 'v', date_commit)).v AS first_label,
+         nullif(min(coalesce(day, -4611686018427387904)), -4611686018427387904) AS first_label,
          grouping(time_sec) AS per_label
   FROM tagged
-  GROUP BY GROUPING SETS ((language, date_commit), (language, time_sec))
+  GROUP BY GROUPING SETS ((language, day), (language, time_sec))
 ),
 points AS (
   SELECT language, time_sec, first_label, CAST(floor(time_sec / {width}) AS BIGINT) AS r
@@ -93,17 +103,20 @@ linked AS (
          time_sec - lag(time_sec) OVER (PARTITION BY language, r ORDER BY is_real, time_sec) AS gap
   FROM (SELECT language, r, time_sec, first_label, true AS is_real FROM points
         UNION ALL
-        SELECT language, r, time_sec, CAST(NULL AS STRING), false FROM carry WHERE r IS NOT NULL)
+        SELECT language, r, time_sec, CAST(NULL AS BIGINT), false FROM carry WHERE r IS NOT NULL)
 ),
 parts AS (
-  SELECT language, date_commit, n, CAST(0 AS BIGINT) AS gap FROM grouped WHERE per_label = 1
+  SELECT language, day, n, CAST(0 AS BIGINT) AS gap FROM grouped WHERE per_label = 1
   UNION ALL
   SELECT language, first_label, CAST(0 AS BIGINT), coalesce(gap, 0) FROM linked WHERE is_real
+),
+per_day AS (
+  SELECT language, day, CAST(sum(gap) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS avg_time
+  FROM parts
+  GROUP BY language, day
 )
-SELECT language, date_commit, CAST(sum(gap) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS avg_time
-FROM parts
-GROUP BY language, date_commit
-ORDER BY date_commit, language
+SELECT language, date_format(date_from_unix_date(CAST(day AS INT)), 'yyyy-MM-dd') AS date_commit, avg_time
+FROM per_day
 """
 
 
@@ -111,7 +124,8 @@ def daily_cadence_sql(spark: SparkSession, commit_rows: DataFrame, bridge_rows:
     """The same metric as :func:`daily_cadence`, stated as one SQL statement.
 
     ``commit_rows`` needs ``repo_name, time_sec, date``; ``bridge_rows`` needs
-    ``repo_name, language``.
+    ``repo_name, language``.  Rows come in no set order; sort the result
+    (``orderBy("date_commit", "language")``) for the original job's day order.
     """
     return spark.sql(
         DAILY_CADENCE_SPARK_SQL,
@@ -122,8 +136,8 @@ def daily_cadence_sql(spark: SparkSession, commit_rows: DataFrame, bridge_rows:
 
 
 def daily_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily cadence over the commit and language tables stored in ``folder``."""
-    return daily_cadence(inputs.commits(spark, folder), inputs.bridge(spark, folder))
+    """Daily cadence over the commit and language tables stored in ``folder`` (rows in no set order)."""
+    return daily_cadence(inputs.commits(spark, folder), inputs.bridge(spark, folder), ordered=False)
 
 
 def daily_cadence_sql_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,9 +167,7 @@ def cadence_job(spark: SparkSession, commits_source: str, languages_source: str,
     A rerun that finds both snapshots complete reads neither source.
     """
     snap = snapshot_dir.rstrip("/")
-    commit_rows = commits_snapshot(spark, commits_source, f"{snap}/commits").withColumn(
-        "date_commit", day_label("date")
-    )
+    commit_rows = inputs.with_days(commits_snapshot(spark, commits_source, f"{snap}/commits"))
     bridge_rows = languages_snapshot(spark, languages_source, f"{snap}/languages").withColumnRenamed("name", "language")
     daily = daily_cadence(commit_rows, bridge_rows, ordered=False)
     return cadence_report(daily, CHART_LANGUAGES, CHART_AFTER, CHART_BEFORE)

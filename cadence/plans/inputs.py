@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.labels import day_label
+from cadence.functions.labels import day_label, utc_day_number
 from cadence.operators.joins import DEFAULT_HOT_ROWS, fan_out
 from cadence.sources.nested import bridge_from_extract, commits_from_extract
 from cadence.sources.tables import read_named
@@ -31,9 +31,14 @@ def raw_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commits(spark: SparkSession, folder: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Flat commits with their UTC day label ``date_commit``."""
+    """Flat commits with their UTC day as text (``date_commit``) and as a day number (``__day``)."""
     flat = commits_from_extract(raw_commits(spark, folder), extra)
-    return flat.withColumn("date_commit", day_label("date"))
+    return with_days(flat)
+
+
+def with_days(commit_rows: DataFrame, date: str = "date") -> DataFrame:
+    """Add ``date_commit`` (UTC ``yyyy-MM-dd``) and ``__day`` (UTC day number) from ``date``."""
+    return commit_rows.withColumn("date_commit", day_label(date)).withColumn("__day", utc_day_number(date))
 
 
 def bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +59,7 @@ def tag(
     commit_rows: DataFrame,
     bridge_rows: DataFrame,
     *,
-    columns: Sequence[str] = ("time_sec", "date_commit"),
+    columns: Sequence[str] = ("time_sec", "__day"),
     weighted: bool = True,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:

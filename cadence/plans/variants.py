@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.labels import DAY_PATTERN
+from cadence.functions.labels import DAY_PATTERN, day_number_label
 from cadence.functions.names import canonical_names
 from cadence.operators.gaps import (
     GapInput,
@@ -20,12 +20,11 @@ from cadence.operators.gaps import (
     gap_totals,
     instants,
     linked_points,
-    mean_gap,
     nearest_rank_percentiles,
 )
 from cadence.plans import inputs
 from cadence.plans.activity import language_elements, repo_primary_language
-from cadence.plans.daily import CADENCE, daily_cadence, daily_totals
+from cadence.plans.daily import CADENCE, cadence_from_totals, daily_cadence, daily_totals
 
 
 def _totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,10 +55,13 @@ def daily_cadence_distinct_query(spark: SparkSession, folder: str) -> DataFrame:
 def repo_daily_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap between consecutive commits within each repository, per repository and UTC day."""
     rows = inputs.commits(spark, folder).where(F.col("repo_name").isNotNull())
-    spec = GapInput(key="repo_name", time="time_sec", label="date_commit")
+    spec = GapInput(key="repo_name", time="time_sec", label="__day")
     totals = gap_totals(rows, spec)
     return totals.select(
-        "repo_name", "date_commit", (F.col("gap_sum") / F.col("rows")).alias("avg_time"), F.col("rows").alias("commits")
+        "repo_name",
+        day_number_label("__day").alias("date_commit"),
+        (F.col("gap_sum") / F.col("rows")).alias("avg_time"),
+        F.col("rows").alias("commits"),
     )
 
 
@@ -94,7 +96,7 @@ def rolling_cadence_7d_query(spark: SparkSession, folder: str, days: int = 7) ->
 
 def cadence_anomaly_days_query(spark: SparkSession, folder: str, min_days: int = 30, z_min: float = 3.0) -> DataFrame:
     """Days whose mean gap lies more than ``z_min`` population standard deviations above the language's mean."""
-    daily = mean_gap(_totals(spark, folder), CADENCE).where(
+    daily = cadence_from_totals(_totals(spark, folder)).where(
         F.col("language").isNotNull() & F.col("date_commit").isNotNull()
     )
     stats = daily.groupBy("language").agg(
@@ -166,7 +168,7 @@ def cadence_forecast_query(spark: SparkSession, folder: str, horizon: int = 14,
     aggregates); the forecast covers the days after that last day.  Forecasts are clipped at zero, since a gap cannot be
     negative.  Languages with fewer than two active days get no forecast.
     """
-    daily = mean_gap(_totals(spark, folder), CADENCE).where(
+    daily = cadence_from_totals(_totals(spark, folder)).where(
         F.col("language").isNotNull() & F.col("date_commit").isNotNull()
     )
     daily = daily.withColumn("__day", F.unix_date(F.to_date("date_commit", DAY_PATTERN)))

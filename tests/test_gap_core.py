@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.labels import day_label
 from cadence.plans.daily import daily_cadence, daily_cadence_sql
+from cadence.plans.inputs import with_days
 from tests import brute
 
 COMMIT_SCHEMA = "repo_name string, time_sec long, date timestamp"
@@ -22,7 +23,7 @@ def ts(day: str, hms: str = "00:00:00") -> dt.datetime:
 
 
 def frames(spark, commits, bridge):
-    c = spark.createDataFrame(commits, COMMIT_SCHEMA).withColumn("date_commit", day_label("date"))
+    c = with_days(spark.createDataFrame(commits, COMMIT_SCHEMA))
     b = spark.createDataFrame(bridge, BRIDGE_SCHEMA)
     return c, b
 
@@ -51,7 +52,7 @@ def test_golden_example(spark):
         ],
         "repo_name string, time_sec string, date timestamp",
     )
-    commits = raw.withColumn("time_sec", F.col("time_sec").cast("long")).withColumn("date_commit", day_label("date"))
+    commits = with_days(raw.withColumn("time_sec", F.col("time_sec").cast("long")))
     bridge = spark.createDataFrame([("x", "C"), ("y", "C"), ("Z", "C++")], BRIDGE_SCHEMA)
     rows = daily_cadence(commits, bridge).collect()
     assert [(r.language, r.date_commit, r.avg_time) for r in rows] == [
