@@ -52,30 +52,30 @@ class GapInput:
 _NO_LABEL = -(2**62)
 
 
-def _first_label(label: str):
-    return F.min(F.coalesce(F.col(label).cast("long"), F.lit(_NO_LABEL)))
-
-
 def instants(rows: DataFrame, spec: GapInput = GapInput()) -> tuple[DataFrame, DataFrame]:
-    """Aggregate rows into label counts and distinct instants, in one pass.
+    """Aggregate rows into label counts and distinct instants.
 
     Returns ``(counts, points)``:
 
     * ``counts``: ``key, label, n`` -- rows per (key, label), null groups kept;
-    * ``points``: ``key, time, label, n`` -- per distinct non-null instant of a
-      key, the label of its first row in order and its number of rows.
+    * ``points``: ``key, time, label, n`` -- per distinct instant of a key
+      (null time included), the label of its first row in order and its
+      number of rows.
+
+    Both come from one aggregation by ``(key, time, label)``.  Neither result
+    filters or prunes that aggregation, so its shuffle is identical in every
+    branch that uses it and Spark runs it -- and the scan and join below it --
+    once (``ReusedExchange`` in the plan).
     """
     k, t, lab = spec.key, spec.time, spec.label
     weight = F.col(spec.weight) if spec.weight else F.lit(1)
-    agg = rows.groupingSets([[k, lab], [k, t]], k, lab, t).agg(
-        F.sum(weight).cast("long").alias("n"),
-        _first_label(lab).alias("__first"),
-        F.grouping(t).alias("__per_label"),
-    )
-    counts = agg.where(F.col("__per_label") == 1).select(k, F.col(lab).cast("long").alias(lab), "n")
-    first = F.col("__first")
-    points = agg.where((F.col("__per_label") == 0) & F.col(t).isNotNull()).select(
-        k, t, F.when(first != F.lit(_NO_LABEL), first).alias(lab), "n"
+    base = rows.groupBy(k, t, F.col(lab).cast("long").alias(lab)).agg(F.sum(weight).cast("long").alias("n"))
+    counts = base.groupBy(k, lab).agg(F.sum("n").alias("n"))
+    # Both branches read `n`; were it unused, Catalyst would prune it and drop
+    # the shared aggregation from this branch, which would then rejoin the inputs.
+    first = F.min(F.when(F.col("n") > 0, F.coalesce(F.col(lab), F.lit(_NO_LABEL))))
+    points = base.groupBy(k, t).agg(first.alias("__first"), F.sum("n").alias("n")).select(
+        k, t, F.when(F.col("__first") != F.lit(_NO_LABEL), F.col("__first")).alias(lab), "n"
     )
     return counts, points
 
@@ -116,18 +116,15 @@ def gap_rows(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SECO
     Which of several rows at the same instant gets the non-zero gap is not
     observable here: the first gets ``t - previous instant``, the others 0.
     """
-    counts, points = instants(rows, spec)
+    _, points = instants(rows, spec)
     k, t = spec.key, spec.time
     linked = linked_points(points, spec, width)
+    # The null-time group is one point too: all its rows get a null previous time.
     firsts = linked.select(k, t, "prev")
     ties = repeat_rows(linked.withColumn("__more", F.col("n") - F.lit(1)), "__more").select(
         k, t, F.col(t).alias("prev")
     )
-    missing = rows.where(F.col(t).isNull())
-    if spec.weight:
-        missing = repeat_rows(missing, spec.weight)
-    null_times = missing.select(k, t, F.lit(None).cast("long").alias("prev"))
-    out = firsts.unionByName(ties).unionByName(null_times)
+    out = firsts.unionByName(ties)
     return out.withColumn("gap", F.col(t) - F.col("prev"))
 
 
@@ -142,9 +139,9 @@ def gap_histogram(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY
     positive = linked.where(F.col("prev").isNotNull()).select(
         k, (F.col(t) - F.col("prev")).alias("gap"), F.lit(1).cast("long").alias("count")
     )
-    zeros = linked.select(k, F.lit(0).cast("long").alias("gap"), (F.col("n") - F.lit(1)).alias("count")).where(
-        F.col("count") > 0
-    )
+    zeros = linked.where(F.col(t).isNotNull()).select(
+        k, F.lit(0).cast("long").alias("gap"), (F.col("n") - F.lit(1)).alias("count")
+    ).where(F.col("count") > 0)
     return positive.unionByName(zeros).groupBy(k, "gap").agg(F.sum("count").alias("count"))
 
 

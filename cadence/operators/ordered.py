@@ -32,6 +32,24 @@ def _bucket(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("long")
 
 
+def _per_range(base: DataFrame, keys: list[str], order: str, aggs: list[Column]) -> DataFrame:
+    """Aggregate ``base`` per (keys, range) while reading every one of its columns.
+
+    The per-range branch needs only a column or two.  Left alone, Catalyst
+    would prune the rest and, above aggregations, even drop whole upstream
+    steps from this branch -- which would then be planned, and run, a second
+    time from the inputs.  Folding every column into a hash that a filter
+    keeps (any int hash is >= -2^31) makes the branch read exactly what the
+    main branch reads, so both share one shuffle (``ReusedExchange``).
+    """
+    others = [c for c in base.columns if c not in keys and c not in (order, _BUCKET)]
+    if not others:
+        return base.groupBy(*keys, _BUCKET).agg(*aggs)
+    seen = F.max(F.hash(*[F.col(c) for c in others])).alias("__seen")
+    out = base.groupBy(*keys, _BUCKET).agg(*aggs, seen)
+    return out.where(F.coalesce(F.col("__seen"), F.lit(0)) >= F.lit(-(2**31))).drop("__seen")
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, width: int, prev: str = "prev") -> DataFrame:
     """Add ``prev``: the ``order`` value of the preceding row within ``keys``.
 
@@ -41,7 +59,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, width: int, pr
     """
     keys = list(keys)
     base = df.withColumn(_BUCKET, _bucket(order, width))
-    ends = base.groupBy(*keys, _BUCKET).agg(F.max(order).alias(order))
+    ends = _per_range(base, keys, order, [F.max(order).alias(order)])
     carry = (
         ends.withColumn(_BUCKET, F.lead(_BUCKET).over(Window.partitionBy(*keys).orderBy(_BUCKET)))
         .where(F.col(_BUCKET).isNotNull())
@@ -69,7 +87,7 @@ def running_sum(
     """
     keys = list(keys)
     base = df.withColumn(_BUCKET, _bucket(order, width))
-    per_range = base.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("__range_sum"))
+    per_range = _per_range(base, keys, order, [F.sum(value).alias("__range_sum")])
     by_key = Window.partitionBy(*keys).orderBy(_BUCKET)
     carry = per_range.select(
         *keys,
@@ -97,7 +115,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, widt
     """Add ``out`` = max of ``value`` over rows of the key with ``order`` <= this row's."""
     keys = list(keys)
     base = df.withColumn(_BUCKET, _bucket(order, width))
-    per_range = base.groupBy(*keys, _BUCKET).agg(F.max(value).alias("__range_max"))
+    per_range = _per_range(base, keys, order, [F.max(value).alias("__range_max")])
     by_key = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(
         *keys, _BUCKET, F.max("__range_max").over(by_key).alias(value), F.lit(False).alias(_REAL)
