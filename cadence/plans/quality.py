@@ -142,11 +142,32 @@ def late_arrivals_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def duplicate_rows(rows: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Groups of rows identical in every column (nested fields, array order and nulls included).
+
+    Grouping by every column would shuffle whole rows, long messages included.
+    Instead, phase one shuffles only a 96-bit hash of each row and its count;
+    phase two runs the exact all-column grouping on the rows whose hash occurs
+    more than once, so unequal rows that happen to share a hash stay apart.
+    The candidate hashes are broadcast when there are at most
+    ``broadcast_rows`` of them, otherwise joined by a shuffle on the hash.
+    Returns the rows' columns plus ``copies``.
+    """
+    cols = [F.col(c) for c in rows.columns]
+    hashed = rows.withColumn("__h1", F.xxhash64(*cols)).withColumn("__h2", F.hash(*cols))
+    repeated = (
+        hashed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("__h1", "__h2")
+    )
+    small = repeated.count() <= broadcast_rows
+    candidates = hashed.join(F.broadcast(repeated) if small else repeated, ["__h1", "__h2"], "left_semi")
+    exact = candidates.drop("__h1", "__h2")
+    groups = exact.groupBy(*exact.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") >= 2)
+
+
 def duplicate_commit_rows_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of rows identical in every field (nested fields and array order included)."""
-    raw = inputs.raw_commits(spark, folder)
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2).select("commit", "repo_name", "fetched_at", "copies")
+    """Groups of commit rows identical in every field: ``commit, repo_name, fetched_at, copies``."""
+    return duplicate_rows(inputs.raw_commits(spark, folder)).select("commit", "repo_name", "fetched_at", "copies")
 
 
 def shared_commit_repos_query(spark: SparkSession, folder: str) -> DataFrame:

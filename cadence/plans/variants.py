@@ -188,3 +188,20 @@ def cadence_forecast_query(spark: SparkSession, folder: str, horizon: int = 14,
         "slope",
         "days_used",
     )
+
+
+def committer_daily_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean gap between consecutive commits of each committer e-mail per UTC day, across repositories.
+
+    The per-person counterpart of the language cadence: rows with a committer
+    e-mail (compared exactly), ordered by time then day with nulls first, the
+    first gap and gaps next to a null time 0; ``commits`` counts the rows.
+    """
+    rows = inputs.commits(spark, folder, extra=("committer.email",)).where(F.col("email").isNotNull())
+    totals = gap_totals(rows, GapInput(key="email", time="time_sec", label="__day"))
+    return totals.select(
+        "email",
+        day_number_label("__day").alias("date_commit"),
+        (F.col("gap_sum") / F.col("rows")).alias("avg_time"),
+        F.col("rows").alias("commits"),
+    )
