@@ -58,6 +58,7 @@ def fan_out(
     split_by: Sequence[str] | None = None,
     how: str = "inner",
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    bridge_rows_at_most: int | None = None,
 ) -> DataFrame:
     """Equi-join of ``events`` and ``bridge`` on ``key`` (one merged key column).
 
@@ -66,11 +67,14 @@ def fan_out(
     kept with nulls).  ``split_by`` names the event columns hashed to spread a
     hot key (default: all event columns).  ``hot_rows=None`` turns the split
     off.  ``broadcast_rows`` is the largest bridge that is broadcast
-    instead (``None``: never broadcast); checking it counts the bridge.
+    instead (``None``: never broadcast); checking it counts the bridge unless
+    the caller already knows an upper bound of its rows
+    (``bridge_rows_at_most``).
     """
     if how not in ("inner", "left"):
         raise ValueError("fan_out supports inner and left joins")
-    if broadcast_rows is not None and bridge.count() <= broadcast_rows:
+    size = bridge_rows_at_most if bridge_rows_at_most is not None else None
+    if broadcast_rows is not None and (size if size is not None else bridge.count()) <= broadcast_rows:
         return events.join(F.broadcast(bridge), key, how)
     if hot_rows is None:
         return events.join(bridge, key, how)

@@ -46,13 +46,13 @@ def bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_bridge(bridge_rows: DataFrame, key: str = "repo_name", category: str = "language") -> DataFrame:
-    """Collapse repeated bridge rows into ``(key, category, __w)`` with their multiplicity.
+    """Bridge rows ``(key, category, __w)`` with weight 1 each.
 
-    A repeated bridge row multiplies every commit of its repository; carrying
-    the multiplicity as a weight keeps that effect without repeating the
-    joined rows.
+    Repeated bridge rows stay repeated: each joined copy carries weight 1 and
+    the map-side partial aggregation after the join combines them, which is
+    cheaper than collapsing the bridge with a shuffle of its own.
     """
-    return bridge_rows.groupBy(key, category).agg(F.count(F.lit(1)).alias("__w"))
+    return bridge_rows.select(key, category, F.lit(1).cast("long").alias("__w"))
 
 
 def tag(
@@ -70,4 +70,5 @@ def tag(
     """
     events = commit_rows.select("repo_name", *columns)
     side = weighted_bridge(bridge_rows) if weighted else bridge_rows.select("repo_name", "language")
-    return fan_out(events, side, "repo_name", hot_rows=hot_rows)
+    # Counting the uncollapsed rows bounds the collapsed bridge without a shuffle.
+    return fan_out(events, side, "repo_name", hot_rows=hot_rows, bridge_rows_at_most=bridge_rows.count())
