@@ -57,3 +57,12 @@ def read_table(
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_json_array(spark: SparkSession, path: str, schema, zone: str = "UTC") -> DataFrame:
+    """Read files that each hold one multi-line JSON array of records, with a declared schema.
+
+    No schema is inferred: fields missing from a record are null, extra keys
+    are ignored, and zone-less timestamps are read in ``zone``.
+    """
+    return spark.read.schema(schema).option("multiLine", True).option("timeZone", zone).json(path)
