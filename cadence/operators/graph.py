@@ -7,9 +7,10 @@ always name a node of the same component, so they converge to the smallest
 node of each component.  Pointer jumping makes long paths collapse in a
 logarithmic number of rounds instead of one round per hop.
 
-Each round's labels are checkpointed (written to the cluster's checkpoint
-folder) so the lineage stays one round long and a lost executor costs one
-round, not the whole history.  The loop stops when a round changes no label.
+Each round's labels are written to a folder in the cluster's shared
+checkpoint folder, so the lineage stays one round long and a lost executor
+costs one round, not the whole history.  The loop stops when a round
+changes no label.
 """
 
 from __future__ import annotations
@@ -18,16 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
     """``node, component`` where component is the smallest node reachable from ``node``.
 
     ``nodes`` has one column ``node``; ``edges`` has ``a, b`` (undirected).
-    Nodes without edges are their own component.
+    Nodes without edges are their own component.  The edge list and each
+    round's labels are written under ``work_dir``.
     """
+    spark = nodes.sparkSession
+    root = work_dir.rstrip("/")
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    both.write.mode("overwrite").parquet(f"{root}/edges")
+    both = spark.read.parquet(f"{root}/edges")
+    nodes.select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(f"{root}/round=0000")
+    k = 0
+    for k in range(1, max_rounds + 1):
+        labels = spark.read.parquet(f"{root}/round={k - 1:04d}")
         offers = (
             both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b")
             .groupBy("a")
@@ -40,21 +47,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             stepped.alias("s")
             .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"))
             .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("t.label")).alias("label"))
-            .checkpoint()
         )
+        jumped.write.mode("overwrite").parquet(f"{root}/round={k:04d}")
+        now = spark.read.parquet(f"{root}/round={k:04d}")
         changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            now.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
-        labels = jumped
         if changed == 0:
             break
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    final = spark.read.parquet(f"{root}/round={k:04d}")
+    return final.select("node", F.col("label").alias("component"))
 
 
 def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 256) -> DataFrame:

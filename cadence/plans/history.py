@@ -16,12 +16,13 @@ PERIOD_END_SEC = 1_467_331_200
 SESSION_BREAK_SEC = 3_600
 
 
-def fork_networks(raw_commits: DataFrame) -> DataFrame:
+def fork_networks(raw_commits: DataFrame, work_dir: str) -> DataFrame:
     """``repo_name, network, network_size``: repositories linked through shared commit hashes.
 
     Each commit carried by several repositories links them all to the smallest
     of them (a star, linear in the carriers), so no commit emits all pairs of
-    its repositories.  Components are then found on the repository graph.
+    its repositories.  Components are then found on the repository graph;
+    the rounds' states are written under ``work_dir``.
     """
     pairs = raw_commits.where(F.col("repo_name").isNotNull()).select("commit", "repo_name").distinct()
     hubs = pairs.groupBy("commit").agg(F.min("repo_name").alias("hub"), F.count(F.lit(1)).alias("carriers"))
@@ -32,7 +33,7 @@ def fork_networks(raw_commits: DataFrame) -> DataFrame:
         .distinct()
     )
     nodes = pairs.select(F.col("repo_name").alias("node")).distinct()
-    comp = connected_components(nodes, edges)
+    comp = connected_components(nodes, edges, work_dir)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("network_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("repo_name"), F.col("component").alias("network"), "network_size"
@@ -40,7 +41,7 @@ def fork_networks(raw_commits: DataFrame) -> DataFrame:
 
 
 def fork_networks_query(spark: SparkSession, folder: str) -> DataFrame:
-    return fork_networks(inputs.raw_commits(spark, folder))
+    return fork_networks(inputs.raw_commits(spark, folder), fresh_folder(spark, "fork-networks"))
 
 
 def commit_sessions(raw_commits: DataFrame, gap: int = SESSION_BREAK_SEC) -> DataFrame:
