@@ -94,6 +94,10 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_ro
     def state_of(k: int) -> DataFrame:
         return spark.read.parquet(f"{root}/round={k:04d}")
 
+    def sizes(k: int) -> dict[str, int]:
+        # At most three rows: the number of edges, best depths and resolved nodes.
+        return {r["kind"]: r["count"] for r in state_of(k).groupBy("kind").count().collect()}
+
     first = edges.select(
         F.col("child").alias("m"), F.col("parent").alias("p"), F.lit(1).cast("long").alias("w")
     ).distinct()
@@ -103,7 +107,7 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_ro
     first.withColumn("kind", F.lit("e")).unionByName(roots.withColumn("kind", F.lit("r"))).write.mode(
         "overwrite"
     ).parquet(f"{root}/round={0:04d}")
-    resolved_before = state_of(0).where(F.col("kind") == "r").count()
+    resolved_before = sizes(0).get("r", 0)
 
     k = 0
     for k in range(1, max_rounds + 1):
@@ -148,9 +152,9 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_ro
             .unionByName(resolved.unionByName(fresh).select("m", F.lit(None).cast("string").alias("p"), F.col("depth").alias("w"), F.lit("r").alias("kind")))
         )
         state.write.mode("overwrite").parquet(f"{root}/round={k:04d}")
-        written = state_of(k)
-        resolved_now = written.where(F.col("kind") == "r").count()
-        if resolved_now == resolved_before or written.where(F.col("kind") == "e").limit(1).count() == 0:
+        now = sizes(k)
+        resolved_now = now.get("r", 0)
+        if resolved_now == resolved_before or now.get("e", 0) == 0:
             break
         resolved_before = resolved_now
     final = state_of(k).where(F.col("kind") == "r").select(F.col("m").alias("node"), F.col("w").alias("depth"))
