@@ -68,16 +68,3 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name under :func:`shared_folder`."""
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
 
-
-def materialize(df: DataFrame, prefix: str) -> DataFrame:
-    """Write ``df`` once to a fresh Parquet folder in the shared folder and read it back.
-
-    Used where several branches of a plan consume one costly intermediate:
-    Catalyst prunes each branch differently, so without this boundary every
-    branch would rescan and rejoin the inputs.  The written table also cuts
-    the lineage, so a lost executor does not send the job back to the inputs.
-    """
-    spark = df.sparkSession
-    path = fresh_folder(spark, prefix)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
