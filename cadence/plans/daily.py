@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.labels import DAY_SECONDS, day_number_label
 from cadence.operators.gaps import GapInput, gap_totals
-from cadence.operators.joins import DEFAULT_HOT_ROWS
+from cadence.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_ROWS
 from cadence.plans import inputs
 
 CADENCE = GapInput(key="language", time="time_sec", label="__day", weight="__w")
@@ -36,13 +36,14 @@ def daily_totals(
     bridge_rows: DataFrame,
     *,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     width: int = DAY_SECONDS,
 ) -> DataFrame:
     """``language, date_commit, rows, gap_sum`` -- the additive parts of the metric.
 
     Coarser calendars (weeks, months, trailing windows) are sums of these.
     """
-    tagged = inputs.tag(commit_rows, bridge_rows, hot_rows=hot_rows)
+    tagged = inputs.tag(commit_rows, bridge_rows, hot_rows=hot_rows, broadcast_rows=broadcast_rows)
     totals = gap_totals(tagged, CADENCE, width)
     return totals.select("language", day_number_label("__day").alias("date_commit"), "rows", "gap_sum")
 
@@ -59,6 +60,7 @@ def daily_cadence(
     bridge_rows: DataFrame,
     *,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     width: int = DAY_SECONDS,
     ordered: bool = True,
 ) -> DataFrame:
@@ -69,7 +71,8 @@ def daily_cadence(
     ``bridge_rows`` needs ``repo_name, language``.  The result is sorted by
     day, then language, unless ``ordered`` is false.
     """
-    out = cadence_from_totals(daily_totals(commit_rows, bridge_rows, hot_rows=hot_rows, width=width))
+    totals = daily_totals(commit_rows, bridge_rows, hot_rows=hot_rows, broadcast_rows=broadcast_rows, width=width)
+    out = cadence_from_totals(totals)
     return out.orderBy("date_commit", "language") if ordered else out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import day_label, utc_day_number
-from cadence.operators.joins import DEFAULT_HOT_ROWS, fan_out
+from cadence.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_ROWS, fan_out
 from cadence.sources.nested import bridge_from_extract, commits_from_extract
 from cadence.sources.tables import read_named
 
@@ -62,6 +62,7 @@ def tag(
     columns: Sequence[str] = ("time_sec", "__day"),
     weighted: bool = True,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fan commits out to the languages of their repository (exact, case-sensitive).
 
@@ -71,4 +72,7 @@ def tag(
     events = commit_rows.select("repo_name", *columns)
     side = weighted_bridge(bridge_rows) if weighted else bridge_rows.select("repo_name", "language")
     # Counting the uncollapsed rows bounds the collapsed bridge without a shuffle.
-    return fan_out(events, side, "repo_name", hot_rows=hot_rows, bridge_rows_at_most=bridge_rows.count())
+    bound = bridge_rows.count() if broadcast_rows is not None else None
+    return fan_out(
+        events, side, "repo_name", hot_rows=hot_rows, broadcast_rows=broadcast_rows, bridge_rows_at_most=bound
+    )

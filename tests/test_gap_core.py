@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import day_label
+from cadence.plans import inputs, reference_sql
 from cadence.plans.daily import daily_cadence, daily_cadence_sql
 from cadence.plans.inputs import with_days
 from tests import brute
+from tests.conftest import data_dir, duck
 
 COMMIT_SCHEMA = "repo_name string, time_sec long, date timestamp"
 BRIDGE_SCHEMA = "repo_name string, language string"
@@ -143,3 +145,14 @@ def test_random_inputs_match_brute_force(spark, commits, bridge, width):
     got = both_forms(spark, rows, bridge, hot_rows=3, width=width)
     assert got.keys() == want.keys()
     assert got == pytest.approx(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_join_path_on_real_tables(spark, scale):
+    # No broadcast and slices of 50 rows: every busy repository is split across tasks.
+    folder = data_dir(scale)
+    got = daily_cadence(
+        inputs.commits(spark, folder), inputs.bridge(spark, folder), hot_rows=50, broadcast_rows=None, width=3_600
+    )
+    want = {(r[0], r[1]): r[2] for r in duck(folder).execute(reference_sql("daily_cadence")).fetchall()}
+    assert as_dict(got) == pytest.approx(want)
