@@ -66,12 +66,14 @@ def tag(
 ) -> DataFrame:
     """Fan commits out to the languages of their repository (exact, case-sensitive).
 
-    With ``weighted`` the bridge is collapsed first and each joined row
-    carries ``__w``, the number of identical bridge rows it stands for.
+    With ``weighted`` each joined row carries ``__w`` (1 per bridge row), the
+    weight the gap metric sums.  The bridge's rows are counted first: a bridge
+    of at most ``broadcast_rows`` rows is broadcast, a larger one is joined
+    with the hot-repository split of :func:`cadence.operators.joins.fan_out`.
     """
     events = commit_rows.select("repo_name", *columns)
     side = weighted_bridge(bridge_rows) if weighted else bridge_rows.select("repo_name", "language")
-    # Counting the uncollapsed rows bounds the collapsed bridge without a shuffle.
+    # One count of the bridge (a scan, no shuffle) decides between broadcast and split.
     bound = bridge_rows.count() if broadcast_rows is not None else None
     return fan_out(
         events, side, "repo_name", hot_rows=hot_rows, broadcast_rows=broadcast_rows, bridge_rows_at_most=bound
