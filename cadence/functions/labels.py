@@ -55,9 +55,9 @@ def month_label(ts: str | Column) -> Column:
     return F.date_format(utc_date(ts), MONTH_PATTERN)
 
 
-def week_start_label(ts: str | Column) -> Column:
-    """The Monday on or before the UTC day of an instant, as ``yyyy-MM-dd``."""
-    d = utc_date(ts)
+def week_start_of_label(label: str | Column) -> Column:
+    """The Monday on or before a ``yyyy-MM-dd`` day, as ``yyyy-MM-dd``; null stays null."""
+    d = F.to_date(_col(label), DAY_PATTERN)
     # dayofweek: Sunday = 1 ... Saturday = 7, so Monday is 0 days back.
     back = (F.dayofweek(d) + F.lit(5)) % F.lit(7)
     return F.date_format(F.date_sub(d, back), DAY_PATTERN)

@@ -103,13 +103,6 @@ def gap_totals(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SE
     )
 
 
-def mean_gap(totals: DataFrame, spec: GapInput = GapInput(), out: str = "avg_time") -> DataFrame:
-    """``key, label, out`` with out = gap_sum / rows as a double."""
-    return totals.select(
-        spec.key, spec.label, (F.col("gap_sum").cast("double") / F.col("rows").cast("double")).alias(out)
-    )
-
-
 def gap_rows(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SECONDS) -> DataFrame:
     """One row per input row: ``key, time, prev, gap`` (gap null when either time is null).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.labels import DAY_PATTERN, day_number_label
+from cadence.functions.labels import DAY_PATTERN, day_number_label, week_start_of_label
 from cadence.functions.names import canonical_names
 from cadence.operators.gaps import (
     GapInput,
@@ -72,9 +72,7 @@ def monthly_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap per language and week starting Monday (UTC)."""
-    day = F.to_date("date_commit", DAY_PATTERN)
-    monday = F.date_format(F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7)), DAY_PATTERN)
-    return rollup(_totals(spark, folder), monday, "week_start")
+    return rollup(_totals(spark, folder), week_start_of_label("date_commit"), "week_start")
 
 
 def rolling_cadence_7d_query(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:

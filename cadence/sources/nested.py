@@ -14,8 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.labels import day_label
-
 
 def flatten(df: DataFrame, paths: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Select nested fields as top-level columns.
@@ -62,7 +60,3 @@ def bridge_from_extract(raw: DataFrame, name_as: str = "language") -> DataFrame:
         "repo_name", F.col("name").alias(name_as)
     )
 
-
-def labelled_commits(commits: DataFrame, date_col: str = "date", label_col: str = "date_commit") -> DataFrame:
-    """Add the UTC ``yyyy-MM-dd`` day label of ``date_col``."""
-    return commits.withColumn(label_col, day_label(date_col))
