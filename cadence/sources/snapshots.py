@@ -9,6 +9,7 @@ same rows.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -51,7 +52,9 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that must write intermediate tables (snapshots, iteration states,
     streaming checkpoints) put them under it, so that they survive the loss of
-    an executor and are visible to every node.
+    an executor and are visible to every node.  A ``local[...]`` session runs
+    on one machine only; when it has no checkpoint folder, it gets a fresh
+    scratch folder of its own.  On a cluster the setting is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -59,6 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
+    if not folder and spark.conf.get("spark.master", "").startswith("local"):
+        folder = tempfile.mkdtemp(prefix="cadence-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every node of the cluster can reach")
     return folder.rstrip("/")
