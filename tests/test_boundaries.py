@@ -108,3 +108,54 @@ def test_generations_with_merges_missing_parents_and_a_cycle(spark, commits_tabl
         "c2": (None, 1),
         "above": (None, 2),
     }
+
+
+@pytest.fixture
+def languages_table(spark):
+    schema = spark.read.parquet(f"{data_dir('sf0.001')}/repo_languages.parquet").schema
+
+    def write(folder, rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/repo_languages.parquet")
+
+    return write
+
+
+def test_quality_rules_and_clean_split(spark, commits_table, languages_table, scratch):
+    folder = commits_table(
+        [
+            ("ok", [], "r/known", "e", BASE, BASE, BASE),
+            ("no-repo", [], None, "e", BASE, BASE, BASE),
+            ("epoch", [], "r/known", "e", 0, 0, BASE),
+            ("shifted", [], "r/known", "e", BASE, BASE + 7200, BASE),
+            ("no-time", [], "r/known", "e", None, BASE, BASE),
+            ("no-date", [], "R/KNOWN", "e", BASE, None, BASE),
+        ]
+    )
+    languages_table(folder, [("r/known", [("C", 10)])])
+    quarantine = quality.commit_quality_checks(spark, folder, f"{scratch}/quality")
+    got = sorted((r.commit, r.rule) for r in quarantine.collect())
+    assert got == [
+        ("epoch", "epoch_time"),
+        ("no-date", "null_date"),
+        ("no-date", "unknown_repo"),
+        ("no-repo", "null_repo"),
+        ("no-time", "null_time"),
+        ("shifted", "date_mismatch"),
+    ]
+    clean = spark.read.parquet(f"{scratch}/quality/clean")
+    assert [r.commit for r in clean.collect()] == ["ok"]
+
+
+def test_unmatched_commit_reasons(spark, commits_table, languages_table):
+    folder = commits_table(
+        [
+            ("m", [], "r/has", "e", BASE, BASE, BASE),
+            ("n", [], None, "e", BASE, BASE, BASE),
+            ("x", [], "r/none", "e", BASE, BASE, BASE),
+            ("y", [], "r/empty", "e", BASE, BASE, BASE),
+            ("z", [], "r/has ", "e", BASE, BASE, BASE),
+        ]
+    )
+    languages_table(folder, [("r/has", [("C", 1)]), ("r/empty", []), ("r/empty", None)])
+    got = sorted((r.commit, r.reason) for r in quality.unmatched_commits_query(spark, folder).collect())
+    assert got == [("n", "null_repo"), ("x", "no_language_row"), ("y", "no_languages"), ("z", "no_language_row")]
