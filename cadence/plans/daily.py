@@ -128,7 +128,7 @@ def daily_cadence_sql(spark: SparkSession, commit_rows: DataFrame, bridge_rows:
 
     ``commit_rows`` needs ``repo_name, time_sec, date``; ``bridge_rows`` needs
     ``repo_name, language``.  Rows come in no set order; sort the result
-    (``orderBy("date_commit", "language")``) for the original job's day order.
+    (``orderBy("date_commit", "language")``) for day order.
     """
     return spark.sql(
         DAILY_CADENCE_SPARK_SQL,

@@ -43,7 +43,7 @@ def both_forms(spark, commits, bridge, **kw):
 
 
 def test_golden_example(spark):
-    # The example of the original job's test: times are text there, cast to seconds on entry.
+    # Five commits whose times arrive as text and are cast to seconds on entry.
     raw = spark.createDataFrame(
         [
             ("x", "12321312", ts("2020-01-01")),
