@@ -111,6 +111,7 @@ def repo_primary_language(elements: DataFrame) -> DataFrame:
 
 
 def repo_primary_language_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository's primary language: the one with the most summed bytes."""
     return repo_primary_language(language_elements(spark, folder))
 
 

@@ -137,6 +137,7 @@ def orc_round_trip(df: DataFrame, path: str) -> DataFrame:
 
 
 def orc_round_trip_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The unnested language rows written twice to ORC in a fresh folder (the second write replaces the first) and read back."""
     return orc_round_trip(unnest_languages_query(spark, folder), fresh_folder(spark, "orc-round-trip"))
 
 
@@ -174,16 +175,19 @@ def cadence_job(spark: SparkSession, commits_source: str, languages_source: str,
 
 
 def commits_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat commits extracted into an ORC snapshot in a fresh folder and served from it."""
     return commits_snapshot(spark, table_path(folder, inputs.COMMITS_TABLE), fresh_folder(spark, "commits-snapshot"))
 
 
 def languages_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed repositories' languages, unnested, extracted into an ORC snapshot in a fresh folder and served from it."""
     return languages_snapshot(
         spark, table_path(folder, inputs.LANGUAGES_TABLE), fresh_folder(spark, "languages-snapshot")
     )
 
 
 def cadence_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The end-to-end job over the tables in ``folder``, with its snapshots in a fresh folder."""
     return cadence_job(
         spark,
         table_path(folder, inputs.COMMITS_TABLE),

@@ -41,6 +41,7 @@ def fork_networks(raw_commits: DataFrame, work_dir: str) -> DataFrame:
 
 
 def fork_networks_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories grouped into fork networks through shared commit hashes."""
     return fork_networks(inputs.raw_commits(spark, folder), fresh_folder(spark, "fork-networks"))
 
 
@@ -77,6 +78,7 @@ def commit_sessions(raw_commits: DataFrame, gap: int = SESSION_BREAK_SEC) -> Dat
 
 
 def commit_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each committer's working sessions, split after more than an hour without commits."""
     return commit_sessions(inputs.raw_commits(spark, folder))
 
 
@@ -147,4 +149,5 @@ def commit_generations(raw_commits: DataFrame, work_dir: str) -> DataFrame:
 
 
 def commit_generations_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth of every commit in the ancestry graph; round states go to a fresh folder."""
     return commit_generations(inputs.raw_commits(spark, folder), fresh_folder(spark, "commit-generations"))

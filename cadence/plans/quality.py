@@ -75,6 +75,7 @@ def commit_quality_checks(spark: SparkSession, folder: str, out_dir: str) -> Dat
 
 
 def commit_quality_checks_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit rows with the rules they break; quarantine and clean tables go to a fresh folder."""
     return commit_quality_checks(spark, folder, fresh_folder(spark, "commit-quality"))
 
 
