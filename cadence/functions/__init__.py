@@ -1,0 +1 @@
+"""Column expressions: UTC calendar labels, date patterns and canonical names."""

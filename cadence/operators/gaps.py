@@ -12,14 +12,15 @@ into one task.  Instead we use what the definition implies:
   gap 0;
 * at each distinct instant ``t`` of a key, the first row in order (the one with
   the smallest label, nulls first) has gap ``t - previous instant``;
-* so one aggregation gives per ``(key, label)`` the row counts and per
-  ``(key, t)`` the first label; the previous instant comes from
-  :func:`cadence.operators.ordered.with_previous`, whose windows hold at most
-  one day of distinct seconds.
-
-Both groupings are one ``GROUPING SETS`` aggregation with partial
-(map-side) aggregation, so repeated rows and hot keys are combined before any
-shuffle.  Gap sums are exact 64-bit integers; the mean is their quotient.
+* so one aggregation by ``(key, t, label)`` -- partial on the map side, so
+  repeated rows and hot keys are combined before any shuffle -- gives both the
+  row counts per ``(key, label)`` and the first label per ``(key, t)``; the
+  previous instant comes from :func:`cadence.operators.ordered.with_previous`,
+  whose windows hold at most one day of distinct seconds.
+
+Every branch reads that one aggregation, so the inputs are scanned and joined
+once.  Gap sums are exact 64-bit integers; the mean is their quotient.  The
+SQL form of the daily cadence states the same plan with ``GROUPING SETS``.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
-"""Connected components of a large, sparse graph with DataFrame joins.
+"""Graph algorithms with DataFrame joins: connected components and longest parent chains.
 
-Minimum-label propagation with pointer jumping: every node starts with its own
+Connected components use minimum-label propagation with pointer jumping: every node starts with its own
 name as label; each round a node takes the smallest label among itself and
 its neighbours, then jumps to its label's label.  Labels only decrease and
 always name a node of the same component, so they converge to the smallest

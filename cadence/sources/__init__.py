@@ -1,0 +1 @@
+"""Reading tables through Spark data sources, flattening nested records, ORC snapshots."""
