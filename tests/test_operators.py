@@ -18,6 +18,7 @@ from cadence.operators.joins import fan_out
 from cadence.operators.ordered import repeat_rows, running_max, running_sum, top_k_per_group, with_previous
 from cadence.operators.report import cadence_report, keep_keys_ignoring_case, open_range, series_per_key
 from cadence.plans import daily, extract
+from cadence.plans.history import commit_sessions
 from cadence.sources.snapshots import materialize_once, snapshot_complete
 from tests import brute
 from tests.conftest import data_dir
@@ -178,3 +179,46 @@ def test_daily_cadence_plan_runs_the_inputs_once_without_python(spark):
     assert "ReusedExchange" in final
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "struct<time_sec:bigint,date:timestamp>" in plan
+
+
+def _sessions_brute(rows, gap=3600):
+    per = defaultdict(list)
+    for email, t, repo in rows:
+        if email is not None and t is not None:
+            per[email].append((t, repo))
+    out = set()
+    for email, vals in per.items():
+        vals.sort(key=lambda v: v[0])
+        start, prev, n, repos = None, None, 0, set()
+        for t, repo in vals:
+            if prev is not None and t - prev > gap:
+                out.add((email, start, prev, n, len(repos)))
+                start, n, repos = None, 0, set()
+            if start is None:
+                start = t
+            n += 1
+            prev = t
+            if repo is not None:
+                repos.add(repo)
+        out.add((email, start, prev, n, len(repos)))
+    return out
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a@x.test", "b@x.test", None]),
+            st.one_of(st.none(), st.integers(0, 5).map(lambda k: k * 1800), st.integers(-90_000, 200_000)),
+            st.sampled_from(["r1", "r2", None]),
+        ),
+        max_size=30,
+    )
+)
+def test_commit_sessions_match_brute_force(spark, rows):
+    # Made-up committers for the test.
+    df = spark.createDataFrame(
+        [((e, t), r) for e, t, r in rows], "committer struct<email:string,time_sec:bigint>, repo_name string"
+    )
+    got = {tuple(r) for r in commit_sessions(df).collect()}
+    assert got == _sessions_brute(rows)
