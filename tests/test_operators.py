@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import check_pattern, relabel
+from cadence.operators.gaps import GapInput, gap_histogram, nearest_rank_percentiles
 from cadence.operators.joins import fan_out
 from cadence.operators.ordered import repeat_rows, running_max, running_sum, top_k_per_group, with_previous
 from cadence.operators.report import cadence_report, keep_keys_ignoring_case, open_range, series_per_key
@@ -222,3 +223,32 @@ def test_commit_sessions_match_brute_force(spark, rows):
     )
     got = {tuple(r) for r in commit_sessions(df).collect()}
     assert got == _sessions_brute(rows)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["A", "B", None]), st.one_of(st.none(), st.integers(-50, 300))),
+        max_size=40,
+    ),
+    st.sampled_from([1, 16, 4096]),
+)
+def test_gap_percentiles_match_brute_force(spark, rows, width):
+    spec = GapInput(key="language", time="t", label="d")
+    df = spark.createDataFrame([(k, t, 0) for k, t in rows], "language string, t long, d long")
+    hist = gap_histogram(df, spec)
+    got = {
+        r.language: (r.p50, r.p90, r.n)
+        for r in nearest_rank_percentiles(hist, "language", "gap", "count", {"p50": 0.5, "p90": 0.9}, width).collect()
+        if r.n >= 1
+    }
+    per = defaultdict(list)
+    for k, t in rows:
+        per[k].append(t)
+    want = {}
+    for k, times in per.items():
+        ordered = sorted(times, key=lambda v: (v is not None, v if v is not None else 0))
+        gaps = [b - a for a, b in zip(ordered, ordered[1:]) if a is not None and b is not None]
+        if gaps:
+            want[k] = (brute.nearest_rank(gaps, 0.5), brute.nearest_rank(gaps, 0.9), len(gaps))
+    assert got == want
