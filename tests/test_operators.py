@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.labels import check_pattern, relabel
 from cadence.operators.gaps import GapInput, gap_histogram, nearest_rank_percentiles
+from cadence.operators.graph import connected_components
 from cadence.operators.joins import fan_out
 from cadence.operators.ordered import repeat_rows, running_max, running_sum, top_k_per_group, with_previous
 from cadence.operators.report import cadence_report, keep_keys_ignoring_case, open_range, series_per_key
@@ -252,3 +253,18 @@ def test_gap_percentiles_match_brute_force(spark, rows, width):
         if gaps:
             want[k] = (brute.nearest_rank(gaps, 0.5), brute.nearest_rank(gaps, 0.9), len(gaps))
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), max_size=20),
+    st.sets(st.integers(0, 15), max_size=6),
+)
+def test_connected_components_match_union_find(spark, scratch, edges, lonely):
+    names = {i: f"n{i:02d}" for i in range(16)}
+    nodes = sorted({names[a] for a, _ in edges} | {names[b] for _, b in edges} | {names[i] for i in lonely})
+    node_df = spark.createDataFrame([(n,) for n in nodes], "node string")
+    edge_df = spark.createDataFrame([(names[a], names[b]) for a, b in edges], "a string, b string")
+    got = {r.node: r.component for r in connected_components(node_df, edge_df, f"{scratch}/cc").collect()}
+    want = {n: root for n, (root, _) in brute.components(nodes, [(names[a], names[b]) for a, b in edges]).items()}
+    assert got == want
