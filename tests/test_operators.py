@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.labels import check_pattern, relabel
 from cadence.operators.gaps import GapInput, gap_histogram, nearest_rank_percentiles
-from cadence.operators.graph import connected_components
+from cadence.operators.graph import connected_components, longest_path_depth
 from cadence.operators.joins import fan_out
 from cadence.operators.ordered import repeat_rows, running_max, running_sum, top_k_per_group, with_previous
 from cadence.operators.report import cadence_report, keep_keys_ignoring_case, open_range, series_per_key
@@ -268,3 +268,17 @@ def test_connected_components_match_union_find(spark, scratch, edges, lonely):
     got = {r.node: r.component for r in connected_components(node_df, edge_df, f"{scratch}/cc").collect()}
     want = {n: root for n, (root, _) in brute.components(nodes, [(names[a], names[b]) for a, b in edges]).items()}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 10), st.lists(st.integers(0, 12), max_size=3)), min_size=1, max_size=14))
+def test_longest_parent_chains_match_kahn_layering(spark, scratch, rows):
+    named = [(f"c{c:02d}", [f"c{p:02d}" for p in ps]) for c, ps in rows]
+    nodes = spark.createDataFrame([(c,) for c in sorted({c for c, _ in named})], "node string")
+    known = {c for c, _ in named}
+    links = spark.createDataFrame(
+        sorted({(c, p) for c, ps in named for p in ps if p in known}), "child string, parent string"
+    )
+    got = {r.node: r.depth for r in longest_path_depth(nodes, links, f"{scratch}/depth").collect()}
+    want = {c: g for c, (g, _) in brute.generations(named).items()}
+    assert got == want
