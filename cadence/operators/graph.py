@@ -1,11 +1,11 @@
 """Graph algorithms with DataFrame joins: connected components and longest parent chains.
 
 Connected components use minimum-label propagation with pointer jumping: every node starts with its own
-name as label; each round a node takes the smallest label among itself and
-its neighbours, then jumps to its label's label.  Labels only decrease and
-always name a node of the same component, so they converge to the smallest
-node of each component.  Pointer jumping makes long paths collapse in a
-logarithmic number of rounds instead of one round per hop.
+name as label; each round, a smaller label across an edge goes to the node and
+to the node that its label names, then every node jumps to its label's label.
+Labels only decrease and always name a node of the same component, so they
+converge to the smallest node of each component, long paths included, in few
+rounds.
 
 Each round's labels are written to a folder in the cluster's shared
 checkpoint folder, so the lineage stays one round long and a lost executor
@@ -19,46 +19,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``node, component`` where component is the smallest node reachable from ``node``.
 
     ``nodes`` has one column ``node``; ``edges`` has ``a, b`` (undirected).
-    Nodes without edges are their own component.  The edge list and each
+    Nodes without edges are their own component.  Edges from or to a node that
+    is not in ``nodes``, or to a null, are ignored.  The edge list and each
     round's labels are written under ``work_dir``.
     """
     spark = nodes.sparkSession
     root = work_dir.rstrip("/")
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both.write.mode("overwrite").parquet(f"{root}/edges")
+    pairs = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().write.parquet(
+        f"{root}/edges"
+    )
     both = spark.read.parquet(f"{root}/edges")
-    nodes.select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(f"{root}/round=0000")
-    k = 0
-    for k in range(1, max_rounds + 1):
-        labels = spark.read.parquet(f"{root}/round={k - 1:04d}")
+    nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed")).write.parquet(f"{root}/round=0")
+    k, labels = 0, spark.read.parquet(f"{root}/round=0")
+    while labels.where("changed").limit(1).count():
+        # A smaller label across an edge is offered to the node itself and to
+        # the node that its label names, which carries it to the whole group.
         offers = (
-            both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b")
-            .groupBy("a")
+            both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("own")), "a")
+            .join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b")
+            .where(F.col("offer") < F.col("own"))
+            .select(F.explode(F.array("a", "own")).alias("node"), "offer")
+            .groupBy("node")
             .agg(F.min("offer").alias("offer"))
         )
-        stepped = labels.join(offers.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        stepped = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"))
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("t.label")).alias("label"))
-        )
-        jumped.write.mode("overwrite").parquet(f"{root}/round={k:04d}")
-        now = spark.read.parquet(f"{root}/round={k:04d}")
-        changed = (
-            now.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    final = spark.read.parquet(f"{root}/round={k:04d}")
-    return final.select("node", F.col("label").alias("component"))
+        k += 1
+        stepped.alias("s").join(
+            stepped.select(F.col("node").alias("label"), F.col("label").alias("next")).alias("t"), "label"
+        ).select(
+            "node", F.least("label", "next").alias("label"), (F.least("label", "next") != F.col("before")).alias("changed")
+        ).write.parquet(f"{root}/round={k}")
+        labels = spark.read.parquet(f"{root}/round={k}")
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 256) -> DataFrame:
