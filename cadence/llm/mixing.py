@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.sources.snapshots import fresh_folder
+
 BLOCK_WORDS = 16
 SHARD_WORDS = 1_000_000
 WEIGHTS = (5, 2, 1)
@@ -107,7 +109,11 @@ def mix_sources(
     """
     spark = docs.sparkSession
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[^ \t-\r]+", "x")
-    sized = docs.select("doc_id", "source", F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("size"))
+    folder = fresh_folder(spark, "source-mix")
+    docs.select(
+        "doc_id", "source", F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("size")
+    ).write.parquet(folder)
+    sized = spark.read.parquet(folder)
     sources = sorted(
         (tuple(r) for r in sized.groupBy("source").agg(F.sum("size")).collect()),
         key=lambda r: (r[0] is None, (r[0] or "").encode("utf-8", "surrogatepass")),
