@@ -113,17 +113,18 @@ def blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iter
         at = to
 
 
-def shingle_hashes(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+def shingle_hashes(block: Block, size: int, short_texts: bool = True) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Hashes of all runs of ``size`` words, the text of each, and its bytes' range.
 
-    A text with fewer words, but at least one, has one shingle: all its words.
+    A text with fewer words, but at least one, has one shingle, all its words,
+    or none without ``short_texts``.
     """
     begin, end, first = block.words()
     counts = np.diff(first)
     row = np.repeat(np.arange(len(block)), counts)
     word = block.hash_ranges(block.prefix_sums(), begin, end)
     weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-    short = np.flatnonzero((counts > 0) & (counts < size))
+    short = np.flatnonzero((counts > 0) & (counts < size) & short_texts)
     whole = np.array(
         [(word[first[i] : first[i + 1]] * weights[: counts[i]]).sum(dtype=np.uint64) + np.uint64(counts[i]) for i in short],
         dtype=np.uint64,
