@@ -15,6 +15,8 @@ changes no label.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> D
     ``nodes`` has one column ``node``; ``edges`` has ``a, b`` (undirected).
     Nodes without edges are their own component.  Edges from or to a node that
     is not in ``nodes``, or to a null, are ignored.  The edge list and each
-    round's labels are written under ``work_dir``.
+    round's labels are written to a new folder under ``work_dir``.
     """
     spark = nodes.sparkSession
-    root = work_dir.rstrip("/")
+    root = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
     pairs = edges.select("a", "b").where(F.col("a") != F.col("b"))
     pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().write.parquet(
         f"{root}/edges"
@@ -60,7 +62,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> D
     return labels.select("node", F.col("label").alias("component"))
 
 
-def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 256) -> DataFrame:
+# No chain is this long; sums of two such weights still fit a BIGINT.
+_LONGEST = 1 << 61
+
+
+def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``node, depth``: the longest chain of edges behind each node of a directed graph.
 
     ``edges`` holds ``child, parent`` pairs between nodes.  A node without
@@ -72,89 +78,67 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str, max_ro
     node keeps weighted edges to unresolved ancestors plus the best depth
     already known through resolved ones; each round
 
-    * turns edges into resolved parents into known depths,
-    * lets an edge jump over an ancestor that has exactly one edge left
-      (pointer jumping: jumps double in length, so chains collapse in a
-      logarithmic number of rounds), keeping the longest weight per pair,
-    * resolves nodes whose edges are all gone.
+    * turns edges into parents resolved in the round before into known depths,
+      and resolves nodes whose edges are all gone,
+    * drops an edge to an ancestor that a longer way over another parent reaches
+      too (only if that parent's name is the larger one, so that the parents of
+      a node can't all stand in for each other),
+    * lets an edge jump over an ancestor that has exactly one edge left, so that
+      chains collapse in few rounds, keeping the longest weight per pair.
 
     In an acyclic graph the shallowest unresolved node always resolves, so a
     round that resolves nothing proves that the rest lies on or above a cycle.
 
-    The state of a round is one table of rows of three kinds -- ``e`` (edge
-    ``m <- p`` of weight ``w``), ``b`` (best depth ``w`` known for unresolved
-    ``m``) and ``r`` (resolved ``m`` at depth ``w``) -- written once per round
-    under ``work_dir``, which cuts the lineage and lets a lost executor cost
-    one round only.
+    A round writes one table to a new folder under ``work_dir`` with rows of three kinds: ``e``
+    (edge ``m <- p`` of weight ``w``), ``b`` (best depth ``w`` known for the
+    unresolved ``m``) and ``r`` (``m`` was resolved in this round at depth
+    ``w``).  Resolved nodes are written once and not carried on.
     """
     spark = nodes.sparkSession
-    root = work_dir.rstrip("/")
-
-    def state_of(k: int) -> DataFrame:
-        return spark.read.parquet(f"{root}/round={k:04d}")
-
-    def sizes(k: int) -> dict[str, int]:
-        # At most three rows: the number of edges, best depths and resolved nodes.
-        return {r["kind"]: r["count"] for r in state_of(k).groupBy("kind").count().collect()}
-
-    first = edges.select(
-        F.col("child").alias("m"), F.col("parent").alias("p"), F.lit(1).cast("long").alias("w")
-    ).distinct()
-    roots = nodes.select(F.col("node").alias("m")).join(first.select("m"), "m", "left_anti").select(
-        "m", F.lit(None).cast("string").alias("p"), F.lit(0).cast("long").alias("w")
-    )
-    first.withColumn("kind", F.lit("e")).unionByName(roots.withColumn("kind", F.lit("r"))).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/round={0:04d}")
-    resolved_before = sizes(0).get("r", 0)
-
-    k = 0
-    for k in range(1, max_rounds + 1):
-        prev = state_of(k - 1)
-        pending = prev.where(F.col("kind") == "e").select("m", "p", "w")
-        best = prev.where(F.col("kind") == "b").select("m", F.col("w").alias("best"))
-        resolved = prev.where(F.col("kind") == "r").select("m", F.col("w").alias("depth"))
-        singles = (
-            pending.groupBy("m")
-            .agg(F.count(F.lit(1)).alias("k"), F.min("p").alias("q"), F.min("w").alias("w2"))
-            .where(F.col("k") == 1)
-            .select(F.col("m").alias("p"), "q", "w2")
-        )
-        step = (
-            pending.join(resolved.withColumnRenamed("m", "p"), "p", "left")
-            .join(singles, "p", "left")
-            .join(best.select(F.col("m").alias("p"), F.col("best").alias("p_best")), "p", "left")
-        )
-        gained = step.select(
-            "m",
-            F.when(F.col("depth").isNotNull(), F.col("w") + F.col("depth"))
-            .when(F.col("q").isNotNull(), F.col("w") + F.col("p_best"))
-            .alias("best"),
-        ).where(F.col("best").isNotNull())
-        next_edges = (
-            step.where(F.col("depth").isNull())
-            .select(
-                "m",
-                F.coalesce("q", "p").alias("p"),
-                F.when(F.col("q").isNotNull(), F.col("w") + F.col("w2")).otherwise(F.col("w")).alias("w"),
-            )
-            .groupBy("m", "p")
-            .agg(F.max("w").alias("w"))
+    root = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    no_parent = F.lit(None).cast(edges.schema["parent"].dataType)
+
+    def rows(df: DataFrame, kind: str) -> DataFrame:
+        return df.select("m", "p" if "p" in df.columns else no_parent.alias("p"), "w", F.lit(kind).alias("kind"))
+
+    def plus(a: str, b: str):
+        return F.least(F.col(a) + F.col(b), F.lit(_LONGEST))
+
+    first = edges.select(F.col("child").alias("m"), F.col("parent").alias("p"), F.lit(1).cast("long").alias("w")).distinct()
+    roots = nodes.select(F.col("node").alias("m"), F.lit(0).cast("long").alias("w")).join(first.select("m"), "m", "left_anti")
+    rows(first, "e").unionByName(rows(roots, "r")).write.parquet(f"{root}/round=0")
+    k, resolved = 0, []
+    while True:
+        state = spark.read.parquet(f"{root}/round={k}")
+        fresh = state.where("kind = 'r'").select("m", "w")
+        if not fresh.limit(1).count():
+            break
+        resolved.append(fresh)
+        step = state.where("kind = 'e'").select("m", "p", "w").join(fresh.toDF("p", "depth"), "p", "left")
+        gained = step.where("depth is not null").select("m", plus("w", "depth").alias("w"))
+        best = state.where("kind = 'b'").select("m", "w").unionByName(gained).groupBy("m").agg(F.max("w").alias("best"))
+        pending = step.where("depth is null").select("m", "p", "w")
+
+        detours = (
+            pending.toDF("m", "over", "w1").join(pending.toDF("over", "p", "w2"), "over").where("over > p")
+            .groupBy("m", "p").agg(F.max(plus("w1", "w2")).alias("detour"))
         )
-        next_best = best.unionByName(gained).groupBy("m").agg(F.max("best").alias("best"))
-        open_nodes = next_edges.select("m").distinct()
-        fresh = next_best.join(open_nodes, "m", "left_anti").select("m", F.col("best").alias("depth"))
-        still_best = next_best.join(fresh.select("m"), "m", "left_anti")
-        state = (
-            next_edges.withColumn("kind", F.lit("e"))
-            .unionByName(still_best.select("m", F.lit(None).cast("string").alias("p"), F.col("best").alias("w"), F.lit("b").alias("kind")))
-            .unionByName(resolved.unionByName(fresh).select("m", F.lit(None).cast("string").alias("p"), F.col("depth").alias("w"), F.lit("r").alias("kind")))
+        open_ = pending.join(detours, ["m", "p"], "left").where("detour is null or detour < w").select("m", "p", "w")
+        known = open_.groupBy("m").agg(F.count(F.lit(1)).alias("n"), F.min("p").alias("q"), F.min("w").alias("w2")).join(best, "m", "full")
+        singles = known.where("n = 1").select(F.col("m").alias("p"), "q", "w2", F.col("best").alias("p_best"))
+        jump = open_.join(singles, "p", "left")
+        ahead = jump.select(
+            "m", F.coalesce("q", "p").alias("p"), F.when(F.col("q").isNull(), F.col("w")).otherwise(plus("w", "w2")).alias("w")
+        ).groupBy("m", "p").agg(F.max("w").alias("w"))
+        passed = jump.where("p_best is not null").select("m", plus("w", "p_best").alias("w"))
+        still = known.where("n is not null and best is not null").select("m", F.col("best").alias("w")).unionByName(passed)
+        done = known.where("n is null").select("m", F.col("best").alias("w"))
+        k += 1
+        rows(ahead, "e").unionByName(rows(still.groupBy("m").agg(F.max("w").alias("w")), "b")).unionByName(rows(done, "r")).write.parquet(
+            f"{root}/round={k}"
         )
-        state.write.mode("overwrite").parquet(f"{root}/round={k:04d}")
-        now = sizes(k)
-        resolved_now = now.get("r", 0)
-        if resolved_now == resolved_before or now.get("e", 0) == 0:
-            break
-        resolved_before = resolved_now
-    final = state_of(k).where(F.col("kind") == "r").select(F.col("m").alias("node"), F.col("w").alias("depth"))
-    return nodes.select("node").join(final, "node", "left")
+    if not resolved:
+        return nodes.select("node", F.lit(None).cast("long").alias("depth"))
+    # One read of all rounds; each node was resolved in one of them.
+    depths = spark.read.parquet(root).where("kind = 'r'").select(F.col("m").alias("node"), F.col("w").alias("depth"))
+    return nodes.select("node").join(depths, "node", "left")

@@ -42,6 +42,6 @@ def reconcile(
     return joined.agg(
         F.count("l_present").cast("long").alias("left_rows"),
         F.count("r_present").cast("long").alias("right_rows"),
-        F.sum(F.when(F.col("l_present").isNotNull() & ~both, 1).otherwise(0)).cast("long").alias("only_left"),
-        F.sum(F.when(F.col("r_present").isNotNull() & ~both, 1).otherwise(0)).cast("long").alias("only_right"),
+        F.count_if(F.col("l_present").isNotNull() & ~both).alias("only_left"),
+        F.count_if(F.col("r_present").isNotNull() & ~both).alias("only_right"),
     )

@@ -282,3 +282,17 @@ def test_longest_parent_chains_match_kahn_layering(spark, scratch, rows):
     got = {r.node: r.depth for r in longest_path_depth(nodes, links, f"{scratch}/depth").collect()}
     want = {c: g for c, (g, _) in brute.generations(named).items()}
     assert got == want
+
+
+def test_components_of_a_long_chain_with_falling_names(spark, scratch):
+    names = [f"r{200 - i:03d}" for i in range(200)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
+    got = connected_components(spark.createDataFrame([(n,) for n in names], "node string"), edges, f"{scratch}/chain")
+    assert {r.component for r in got.collect()} == {"r001"}
+
+
+def test_depth_of_a_history_with_two_parents_each(spark, scratch):
+    edges = [(f"c{i:03d}", f"c{i - k:03d}") for i in range(300) for k in (1, 2) if i >= k]
+    nodes = spark.createDataFrame([(f"c{i:03d}",) for i in range(300)], "node string")
+    got = longest_path_depth(nodes, spark.createDataFrame(edges, "child string, parent string"), f"{scratch}/depth")
+    assert {r.node: r.depth for r in got.collect()} == {f"c{i:03d}": i for i in range(300)}
