@@ -157,37 +157,41 @@ def canonical_language_cadence_query(spark: SparkSession, folder: str) -> DataFr
     return daily_cadence(inputs.commits(spark, folder), bridge_rows, ordered=False)
 
 
-def cadence_forecast_query(spark: SparkSession, folder: str, horizon: int = 14, history_days: int = 180) -> DataFrame:
-    """Linear-trend forecast of each language's daily mean gap for ``horizon`` days after the data ends.
-
-    The trend is an ordinary least-squares line of the daily mean gap against
-    the day number over the ``history_days`` days that end on the language's
-    last active day (``regr_slope`` / ``regr_intercept``, both partial
-    aggregates); the forecast covers the days after that last day.  Forecasts are clipped at zero, since a gap cannot be
-    negative.  Languages with fewer than two active days get no forecast.
+def forecast_trend(daily: DataFrame, last_day: int, horizon: int = 14) -> DataFrame:
+    """Linear-trend forecast of each language's daily mean gap for ``horizon`` days after ``last_day``.
+
+    ``daily`` has ``language, day`` (number since 1970), ``avg_time`` and ``rows``.
+    The trend is a least-squares line through all days of the language, each
+    weighted by its commits, so that a day with one commit says little.  Days are
+    counted from ``last_day``, which keeps the sums small.  Forecasts are clipped
+    at zero, since a gap cannot be negative.  Languages with fewer than two
+    active days get no forecast.
     """
-    daily = cadence_from_totals(_totals(spark, folder)).where(
-        F.col("language").isNotNull() & F.col("date_commit").isNotNull()
+    x, y, w = F.col("day") - F.lit(last_day), F.col("avg_time"), F.col("rows").cast("double")
+    sums = daily.groupBy("language").agg(
+        F.count(F.lit(1)).alias("days_used"), F.sum(w).alias("n"), F.sum(w * x).alias("x"), F.sum(w * y).alias("y"),
+        F.sum(w * x * x).alias("xx"), F.sum(w * x * y).alias("xy"),
     )
-    daily = daily.withColumn("__day", F.unix_date(F.to_date("date_commit", DAY_PATTERN)))
-    ends = daily.groupBy("language").agg(F.max("__day").alias("__end"))
-    recent = daily.join(ends, "language").where(F.col("__day") > F.col("__end") - F.lit(history_days))
-    fit = recent.groupBy("language", "__end").agg(
-        F.regr_slope("avg_time", "__day").alias("slope"),
-        F.regr_intercept("avg_time", "__day").alias("intercept"),
-        F.count(F.lit(1)).alias("days_used"),
-    ).where((F.col("days_used") >= 2) & F.col("slope").isNotNull())
-    ahead = fit.withColumn("__ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    day = F.col("__end") + F.col("__ahead")
+    fit = sums.where("days_used >= 2").withColumn("slope", F.expr("(n * xy - x * y) / (n * xx - x * x)"))
+    ahead = fit.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(
         "language",
-        F.date_format(F.date_from_unix_date(day), DAY_PATTERN).alias("date_commit"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * day).alias("forecast_avg_time"),
+        F.date_format(F.date_from_unix_date(F.lit(last_day) + F.col("ahead")), DAY_PATTERN).alias("date_commit"),
+        F.greatest(F.lit(0.0), F.expr("(y - slope * x) / n + slope * ahead")).alias("forecast_avg_time"),
         "slope",
         "days_used",
     )
 
 
+def cadence_forecast_query(spark: SparkSession, folder: str, horizon: int = 14) -> DataFrame:
+    """Forecast of each language's daily mean gap for the days after the last commit of the table."""
+    last_day = inputs.commits(spark, folder).agg(F.max("__day")).first()[0]
+    daily = _totals(spark, folder).where(F.col("language").isNotNull() & F.col("date_commit").isNotNull())
+    day = F.unix_date(F.to_date("date_commit", DAY_PATTERN))
+    rates = daily.select("language", day.alias("day"), (F.col("gap_sum") / F.col("rows")).alias("avg_time"), "rows")
+    return forecast_trend(rates, last_day or 0, horizon)
+
+
 def committer_daily_cadence_query(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap between consecutive commits of each committer e-mail per UTC day, across repositories.
 

@@ -157,27 +157,29 @@ def test_approx_gap_percentiles_within_rank_error(spark, scale):
             assert sum(x <= v for x in g) >= (q - 0.01) * len(g)
 
 
-def test_cadence_forecast_follows_the_fitted_line(spark):
-    import numpy as np
-
-    from cadence.plans import daily
-
-    folder = data_dir("sf0.01")
-    series = defaultdict(list)
-    for r in daily.daily_cadence_query(spark, folder).collect():
-        if r.language is not None and r.date_commit is not None:
-            series[r.language].append(((dt.date.fromisoformat(r.date_commit) - dt.date(1970, 1, 1)).days, r.avg_time))
-    want = {}
-    for lang, pts in series.items():
-        end = max(d for d, _ in pts)
-        recent = [(d, v) for d, v in pts if d > end - 180]
-        if len(recent) < 2 or len({d for d, _ in recent}) < 2:
-            continue
-        slope, intercept = np.polyfit([d for d, _ in recent], [v for _, v in recent], 1)
-        for k in range(1, 4):
-            day = (dt.date(1970, 1, 1) + dt.timedelta(days=end + k)).isoformat()
-            want[(lang, day)] = max(0.0, intercept + slope * (end + k))
-    got = {(r.language, r.date_commit): r.forecast_avg_time for r in variants.cadence_forecast_query(spark, folder, horizon=3).collect()}
-    assert got.keys() == want.keys()
-    for k, v in want.items():
-        assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-3)
+def test_forecast_recovers_a_trend_and_starts_after_the_data(spark):
+    # A made-up series that falls by two seconds a day; the outliers have one commit against a million.
+    days = [("x", d, 500.0 - 2 * d, 1_000_000) for d in range(100, 160, 3)] + [("x", 101, 9e3, 1), ("y", 120, 5.0, 3)]
+    daily = spark.createDataFrame(days, "language string, day int, avg_time double, rows long")
+    got = {r.date_commit: r.forecast_avg_time for r in variants.forecast_trend(daily, 200, horizon=3).collect()}
+    want = {(dt.date(1970, 1, 1) + dt.timedelta(days=d)).isoformat(): 500 - 2 * d for d in (201, 202, 203)}
+    assert got.keys() == want.keys() and all(abs(got[d] - want[d]) < 0.1 for d in want)
+    folder = data_dir("sf0.001")
+    last = duck(folder).execute("SELECT strftime(max(committer.date), '%Y-%m-%d') FROM repo_commits").fetchone()[0]
+    assert {r.date_commit > last for r in variants.cadence_forecast_query(spark, folder).collect()} == {True}
+
+
+def test_exports_are_parsed_strictly(spark):
+    # Made-up bodies: one good, the others not a JSON array or with more than one.
+    good = '[{"repo_name": "a", "time_sec": "\\t7 ", "date": %s}]'
+    dates = ['"2015-03-01T12:00:00.5Z"', '"2015-03-01T12:00:00+02:00"', '"2015-03-01 12:00:00"', '"2015-03-01"',
+             '"2015"', '"2015-03"', '"12:30"', "2015", '"01/03/2015"', '"2015-02-30"', "null"]
+    bad = ['{"repo_name": "a", "time_sec": "7"}', (good % "null") + " trailing", (good % "null") * 2, "[", "", "null"]
+    bodies = [good % d for d in dates] + bad
+    when = dt.datetime(2015, 4, 1)
+    table = spark.createDataFrame([(i, "f", when, b) for i, b in enumerate(bodies)], "export_id long, file_name string, exported_at timestamp, body string")
+    rows = {r.export_id: r.s for r in exports.export_json_scan(table).selectExpr("export_id", "cast(date AS string) s").collect()}
+    noon = "2015-03-01 12:00:00"
+    assert rows == dict(enumerate(["2015-03-01 12:00:00.5", "2015-03-01 10:00:00", noon, "2015-03-01 00:00:00", *[None] * 7]))
+    quarantined = {(r.export_id, r.reason) for r in exports.export_quarantine(table).collect()}
+    assert quarantined == {(i, "bad_json") for i in range(len(dates), len(bodies))}
