@@ -16,7 +16,7 @@ from cadence.operators.report import CHART_AFTER, CHART_BEFORE, CHART_LANGUAGES,
 from cadence.plans import inputs
 from cadence.plans.daily import CADENCE, daily_cadence
 from cadence.sources.nested import flatten, unnest
-from cadence.sources.snapshots import fresh_folder, materialize_once, read_snapshot, write_snapshot
+from cadence.sources.snapshots import fresh_folder, materialize_once, read_snapshot, version_folder, write_snapshot
 from cadence.sources.tables import read_table, table_path
 
 # The repositories whose languages the job extracts (compared exactly).
@@ -175,23 +175,18 @@ def cadence_job(spark: SparkSession, commits_source: str, languages_source: str,
 
 
 def commits_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat commits extracted into an ORC snapshot in a fresh folder and served from it."""
-    return commits_snapshot(spark, table_path(folder, inputs.COMMITS_TABLE), fresh_folder(spark, "commits-snapshot"))
+    """Flat commits served from an ORC snapshot, which is extracted only if the table has changed since."""
+    source = table_path(folder, inputs.COMMITS_TABLE)
+    return commits_snapshot(spark, source, version_folder(spark, "commits-snapshot", source))
 
 
 def languages_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The listed repositories' languages, unnested, extracted into an ORC snapshot in a fresh folder and served from it."""
-    return languages_snapshot(
-        spark, table_path(folder, inputs.LANGUAGES_TABLE), fresh_folder(spark, "languages-snapshot")
-    )
+    """The listed repositories' languages served from an ORC snapshot, which is extracted only if the table has changed."""
+    source = table_path(folder, inputs.LANGUAGES_TABLE)
+    return languages_snapshot(spark, source, version_folder(spark, "languages-snapshot", source))
 
 
 def cadence_job_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The end-to-end job over the tables in ``folder``, with its snapshots in a fresh folder."""
-    return cadence_job(
-        spark,
-        table_path(folder, inputs.COMMITS_TABLE),
-        table_path(folder, inputs.LANGUAGES_TABLE),
-        fresh_folder(spark, "cadence-job"),
-    )
-
+    """The end-to-end job over the tables in ``folder``; a rerun on unchanged tables reads its snapshots only."""
+    sources = table_path(folder, inputs.COMMITS_TABLE), table_path(folder, inputs.LANGUAGES_TABLE)
+    return cadence_job(spark, *sources, version_folder(spark, "cadence-job", *sources))

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_FORMAT = "orc"
 
@@ -52,9 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that must write intermediate tables (snapshots, iteration states,
     streaming checkpoints) put them under it, so that they survive the loss of
-    an executor and are visible to every node.  A ``local[...]`` session runs
-    on one machine only; when it has no checkpoint folder, it gets a fresh
-    scratch folder of its own.  On a cluster the setting is required.
+    an executor and are visible to every node.  On a cluster the setting is
+    required.  A ``local[...]`` session runs on one machine only; without the
+    setting it gets a scratch folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -62,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
-    if not folder and spark.conf.get("spark.master", "").startswith("local"):
+    if not folder and spark.conf.get("spark.master", "").startswith("local["):
         folder = tempfile.mkdtemp(prefix="cadence-")
         spark.sparkContext.setCheckpointDir(folder)
     if not folder:
@@ -74,3 +75,14 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name under :func:`shared_folder`."""
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
 
+
+
+def version_folder(spark: SparkSession, prefix: str, *sources: str) -> str:
+    """A folder name under :func:`shared_folder` that stays the same while the files of ``sources`` do.
+
+    It depends on the files' paths, sizes and modification times, so that a
+    changed source gets a new snapshot.  Only the file listing is read.
+    """
+    files = spark.read.format("binaryFile").load(list(sources)).select("path", "length", "modificationTime")
+    seen = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mark")).first()
+    return f"{shared_folder(spark)}/{prefix}-{seen['n']}-{(seen['mark'] or 0) & (2**64 - 1):016x}"

@@ -34,7 +34,7 @@ def read_table(
 
     ``limit`` caps the rows only when given; a cap without an ordering is not
     repeatable, so callers that need the same rows twice should order first
-    (see :func:`cadence.operators.rollups.first_rows`).
+    (see :func:`cadence.operators.report.first_rows`).
     """
     reader = spark.read.format(format)
     if schema is not None:
