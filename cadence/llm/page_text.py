@@ -46,6 +46,8 @@ _INLINE = {
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
     "var", "wbr",
 }
+# Elements that hold a part of the page; lines in the same one belong together.
+_CONTAINERS = {"html", "body", "div", "section", "article", "main", "td"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Comments, elements without text, declarations, tags, and tags with an unclosed quote.
 _TOKEN = re.compile(
@@ -72,14 +74,17 @@ def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
     return False
 
 
-def text_lines(page: str) -> tuple[list[str], np.ndarray]:
-    """The lines of text that a page's blocks leave, and the length of each outside links; a wall is an empty line.
+def text_lines(page: str) -> tuple[list[str], np.ndarray, list[int]]:
+    """The lines of text that a page's blocks leave, the length of each outside links, and the container of each.
+
+    A wall is an empty line.
 
     If most of the text stands in an article or main element, the rest is walls too.
     """
     lines: list[str] = []
     lengths: list[int] = []
     inside: list[bool] = []
+    homes: list[int] = []
     parts: list[str] = []
     linked, open_, asides, articles, links = 0, [], 0, 0, 0
 
@@ -90,6 +95,7 @@ def text_lines(page: str) -> tuple[list[str], np.ndarray]:
             lines.append(text)
             lengths.append(max(0, len(text) - 2 * linked))
             inside.append(articles > 0)
+            homes.append(next((at for name, _, at in reversed(open_) if name in _CONTAINERS), 0))
         parts.clear()
         linked = 0
 
@@ -98,6 +104,7 @@ def text_lines(page: str) -> tuple[list[str], np.ndarray]:
             lines.append("")
             lengths.append(0)
             inside.append(False)
+            homes.append(-1)
 
     def add(text: str) -> None:
         nonlocal linked
@@ -117,9 +124,9 @@ def text_lines(page: str) -> tuple[list[str], np.ndarray]:
         elif tag not in _INLINE:
             end_line()
         if token["end"]:
-            if any(name == tag for name, _ in open_):
+            if any(name == tag for name, *_ in open_):
                 while open_:
-                    name, aside = open_.pop()
+                    name, aside, _ = open_.pop()
                     asides -= aside
                     articles -= name in ("article", "main")
                     links -= name == "a"
@@ -138,21 +145,21 @@ def text_lines(page: str) -> tuple[list[str], np.ndarray]:
             asides += aside
             articles += tag in ("article", "main")
             links += tag == "a"
-            open_.append((tag, aside))
+            open_.append((tag, aside, at))
     add(page[at:])
     end_line()
     sizes, within = np.array(lengths, dtype=np.int64), np.array(inside, dtype=bool)
     if 2 * sizes[within].sum() > sizes.sum():
         lines = [line if own else "" for line, own in zip(lines, inside)]
         sizes[~within] = 0
-    return lines, sizes
+    return lines, sizes, homes
 
 
 def main_text(page: str | None) -> str:
     """The lines between surges and dives of the text lengths, joined by line feeds; empty if there are none."""
     if not page:
         return ""
-    lines, lengths = text_lines(page)
+    lines, lengths, homes = text_lines(page)
     if not lines:
         return ""
     # Text dives at walls, and where a whole window of lines has none outside links.
@@ -166,6 +173,9 @@ def main_text(page: str | None) -> str:
     kept = [s for s in stretches if np.convolve(lengths[slice(*s)], np.ones(WINDOW, dtype=np.int64)).max() >= SURGE]
     if not kept and stretches:
         kept = [max(stretches, key=lambda s: lengths[slice(*s)].sum())]
+    # A short paragraph that an advert cuts off from its article still stands in the same element.
+    main = {home for s in kept for home in homes[slice(*s)]}
+    kept = [s for s in stretches if s in kept or main.issuperset(homes[slice(*s)])]
     return "\n".join(line for begin, end in kept for line in lines[begin:end])
 
 
