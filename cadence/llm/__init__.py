@@ -16,3 +16,17 @@ query of ``(spark, folder)`` that applies it to the tables in ``folder``:
 
 ``textscan`` holds what they share: scans of UTF-8 text in Arrow batches.
 """
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import SparkSession
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the program found it, whatever their working directory."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, known]))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.llm.textscan import blocks, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -146,6 +147,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = PERC
 
 def benchmark_items_query(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the benchmark table; see :func:`find_benchmark_items`."""
+    share_package(spark)
     root = folder.rstrip("/")
     return find_benchmark_items(
         spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")

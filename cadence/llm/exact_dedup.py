@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.sources.snapshots import fresh_folder
 
 SEGMENT_BITS, QUOTIENT_BITS, REMAINDER_BITS = 10, 10, 32
@@ -137,4 +138,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def exact_copies_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id of the row that stays of its equals; see :func:`find_copies`."""
+    share_package(spark)
     return find_copies(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.llm.textscan import IS_SPACE, LOWER_ASCII, Block, blocks
 
 #: Labelled rows that are learned from, about; the only bound on what is read.
@@ -227,4 +228,5 @@ def identify_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
 
 def language_query(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; see :func:`identify_language`."""
+    share_package(spark)
     return identify_language(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"))

@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.sources.snapshots import fresh_folder
 
 BLOCK_WORDS = 16
@@ -154,4 +155,5 @@ def mix_sources(
 
 def source_mix_query(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take from every document for a mix of its sources; see :func:`mix_sources`."""
+    share_package(spark)
     return mix_sources(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"))

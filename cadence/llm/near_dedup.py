@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.llm.textscan import Block, blocks, distinct_hashes, mix, shingle_hashes
 from cadence.operators.graph import connected_components
 from cadence.sources.snapshots import fresh_folder
@@ -220,4 +221,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
 def near_copies_query(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their two-word shingles; see :func:`near_groups`."""
+    share_package(spark)
     return near_groups(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"), shingle_words=2, percent=80)

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
+
 #: Lines in a window, and the summed length from which text surges.
 WINDOW, SURGE = 3, 40
 
@@ -197,4 +199,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def page_text_query(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page; see :func:`extract_text`."""
+    share_package(spark)
     return extract_text(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"))

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.llm.textscan import blocks, shingle_hashes
 from cadence.sources.snapshots import fresh_folder
 
@@ -279,6 +280,7 @@ def phrase_repeats_query(spark: SparkSession, folder: str) -> DataFrame:
 
     ``kept_sha256`` is the digest of the kept words joined by single spaces.
     """
+    share_package(spark)
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     spaces = F.length(plain) - F.length(F.translate(plain, " ", ""))

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.sources.snapshots import fresh_folder
 
 #: Kinds of candidates in the order of their names in digests: pattern, the group that is the secret, its least length.
@@ -144,4 +145,5 @@ def summarise_secrets(docs: DataFrame) -> DataFrame:
 
 def secrets_query(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document and how widely they are copied; see :func:`summarise_secrets`."""
+    share_package(spark)
     return summarise_secrets(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"))

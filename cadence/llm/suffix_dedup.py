@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.llm.textscan import Block, blocks
 from cadence.sources.snapshots import fresh_folder
 
@@ -296,6 +297,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def byte_repeats_query(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: bytes, bytes and runs that repeat earlier text, and a digest of the remaining bytes."""
+    share_package(spark)
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
     written = fresh_folder(spark, "suffix-dedup")
     find_repeated_bytes(docs).write.parquet(written)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import share_package
 from cadence.llm.textscan import Block, blocks
 from cadence.sources.snapshots import fresh_folder
 
@@ -253,5 +254,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
 
 def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels table; see :func:`score_toxicity`."""
+    share_package(spark)
     root = folder.rstrip("/")
     return score_toxicity(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))

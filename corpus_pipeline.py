@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
+from cadence.llm import decontamination, exact_dedup, mixing, near_dedup, share_package, toxicity
 from cadence.sources.snapshots import fresh_folder
 
 
@@ -55,6 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table in ``folder``; results between stages go to the shared folder."""
+    share_package(spark)
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for _, stage in STAGES[:-1]:
         written = fresh_folder(spark, "corpus")
