@@ -10,8 +10,10 @@ or further up in the same one.
    can't repeat and are done.
 2. The stretch of text that an anchor's windows cover is its context.  Contexts
    meet by anchor.  Equal contexts are one string with a first place, which
-   settles exact copies.
-3. Where an anchor has several different contexts, they go into a suffix array.
+   settles exact copies.  Different contexts of an anchor are cut to what they
+   share with any other before and after the anchor; a context that shares less
+   than a window repeats nothing, and equal remains are again one string.
+3. Where an anchor still has several different strings, they go into a suffix array.
    It is built in linear time by grouping: suffixes are grouped by their longest
    prefix that is a Lyndon word, from the highest group down, with pointers to
    the previous smaller suffix; a second pass over the groups then emits the
@@ -39,7 +41,7 @@ REACH = WINDOW - ANCHOR + 1
 #: Bits of the map of anchors that recur: 16 MB.
 MAP_BITS = 27
 
-_CONTEXTS = "bucket int, anchor long, doc_id long, start long, context binary, periodic boolean"
+_CONTEXTS = "bucket int, anchor long, doc_id long, start long, context binary, pivot int"
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
@@ -122,10 +124,10 @@ def _extreme(pick, values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _contexts_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each context: its anchor, the text it is in, its first window, the number of its windows, and if it may be periodic."""
+    """For each context: its anchor, the text it is in, its first window, the number of its windows, and how far into it the anchor lies, -1 if it may be periodic."""
     n, none = len(block.data), np.zeros(0, dtype=np.int64)
     if n < WINDOW:
-        return none.astype(np.uint64), none, none, none, none.astype(bool)
+        return none.astype(np.uint64), none, none, none, none
     sums = block.prefix_sums()
     begin = np.arange(n - ANCHOR + 1)
     hashes = block.hash_ranges(sums, begin, begin + ANCHOR)
@@ -148,15 +150,20 @@ def _contexts_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     number = np.minimum(at + REACH, np.repeat(new + length, pieces)) - at
     first = starts[at]
     periodic = np.searchsorted(again, first + number + REACH) > np.searchsorted(again, first)
-    return anchors[at], np.searchsorted(block.starts, first, side="right") - 1, first, number, periodic
+    # The last window has all candidates for the anchor's place from its start on.
+    candidate = np.searchsorted(anchored, first + number - 1)
+    while len(other := np.flatnonzero(hashes[anchored[candidate]] != anchors[at])):
+        candidate[other] += 1
+    pivot = np.where(periodic, -1, anchored[candidate] - first)
+    return anchors[at], np.searchsorted(block.starts, first, side="right") - 1, first, number, pivot
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
-            anchors, *_, periodic = _contexts_of(block)
+            anchors, *_, pivot = _contexts_of(block)
             # A periodic context can repeat itself, so its anchor counts twice.
-            anchors, counts = np.unique(np.concatenate([anchors, anchors[periodic]]), return_counts=True)
+            anchors, counts = np.unique(np.concatenate([anchors, anchors[pivot < 0]]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int8))], ["anchor", "n"])
 
 
@@ -168,7 +175,7 @@ def _repeating_contexts(shared, buckets: int):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for block in blocks(batch.column("text")):
-                anchors, rows, first, number, periodic = _contexts_of(block)
+                anchors, rows, first, number, pivot = _contexts_of(block)
                 low = (anchors & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
                 use = np.flatnonzero((bits[low >> 6] >> (low & 63)) & 1)
                 anchors, rows, first, number = anchors[use], rows[use], first[use], number[use]
@@ -178,9 +185,9 @@ def _repeating_contexts(shared, buckets: int):
                     [
                         pa.array(((anchors >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)), pa.array(anchors.view(np.int64)),
                         pa.array(ids[block.first + rows].astype(np.int64)), pa.array(first - block.starts[rows]), pa.array(texts, pa.binary()),
-                        pa.array(periodic[use]),
+                        pa.array(pivot[use].astype(np.int32)),
                     ],
-                    ["bucket", "anchor", "doc_id", "start", "context", "periodic"],
+                    ["bucket", "anchor", "doc_id", "start", "context", "pivot"],
                 )
 
     return run
@@ -218,24 +225,58 @@ def later_windows(contexts: list[bytes], places: list[tuple[int, int]]) -> list[
     return out
 
 
+def _shared_lengths(texts: list[bytes]) -> list[int]:
+    """For each text, the length of the longest prefix that it shares with any other."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    longest = [0] * len(texts)
+    for i, j in zip(order, order[1:]):
+        n = min(len(texts[i]), len(texts[j]))
+        differing = int.from_bytes(texts[i][:n]) ^ int.from_bytes(texts[j][:n])
+        shared = n - (differing.bit_length() + 7) // 8
+        longest[i], longest[j] = max(longest[i], shared), shared
+    return longest
+
+
+def shared_parts(contexts: Sequence[bytes], pivots: Sequence[int]) -> list[tuple[int, int]]:
+    """Begin and end of the part of each context that holds all windows that it shares with any other.
+
+    ``pivots`` has the place of the common anchor in each.  A part shorter than
+    a window holds none.
+    """
+    before = _shared_lengths([context[:pivot][::-1] for context, pivot in zip(contexts, pivots)])
+    after = _shared_lengths([context[pivot:] for context, pivot in zip(contexts, pivots)])
+    return [(pivot - a, pivot + b) for pivot, a, b in zip(pivots, before, after)]
+
+
 def _find_later(table: pa.Table) -> pa.Table:
     """Of one bucket of anchors: the stretches of documents that windows starting earlier cover."""
-    copies: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
-    repeating = set()
-    columns = [table.column(c).to_pylist() for c in ("anchor", "doc_id", "start", "context", "periodic")]
-    for anchor, doc, start, context, periodic in zip(*columns):
-        copies.setdefault(anchor, {}).setdefault(context, []).append((doc, start))
-        if periodic:
-            repeating.add(context)
+    copies: dict[int, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
+    columns = [table.column(c).to_pylist() for c in ("anchor", "doc_id", "start", "context", "pivot")]
+    for anchor, doc, start, context, pivot in zip(*columns):
+        copies.setdefault(anchor, {}).setdefault((context, pivot), []).append((doc, start))
     gone, contexts, places = [], [], []
-    for texts in copies.values():
-        for context, where in texts.items():
-            first = min(where)
-            gone += [(doc, start, start + len(context)) for doc, start in where if (doc, start) != first]
-            # One context by itself repeats no window unless it is periodic.
-            if len(texts) > 1 or context in repeating:
-                contexts.append(context)
-                places.append(first)
+
+    def keep_first(text: bytes, where: list[tuple[int, int]]) -> tuple[int, int]:
+        first = min(where)
+        gone.extend((doc, start, start + len(text)) for doc, start in where if (doc, start) != first)
+        return first
+
+    for found in copies.values():
+        firsts = {text: keep_first(text[0], where) for text, where in found.items()}
+        periodic = any(pivot < 0 for _, pivot in firsts)
+        # One context by itself repeats no window unless it is periodic.
+        if len(firsts) == 1 and not periodic:
+            continue
+        # Where the anchor may recur inside a context, windows can meet at any place, and contexts stay whole.
+        parts = [(0, len(context)) for context, _ in firsts] if periodic else shared_parts(*zip(*firsts))
+        different: dict[bytes, list[tuple[int, int]]] = {}
+        for ((context, _), (doc, start)), (a, b) in zip(firsts.items(), parts):
+            if b - a >= WINDOW:
+                different.setdefault(context[a:b], []).append((doc, start + a))
+        remaining = {text: keep_first(text, where) for text, where in different.items()}
+        if len(remaining) > 1 or periodic:
+            contexts += remaining
+            places += remaining.values()
     if contexts:
         for i, a, b in later_windows(contexts, places):
             doc, start = places[i]

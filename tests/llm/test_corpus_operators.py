@@ -156,6 +156,11 @@ def test_repeated_bytes(docs, rows):
     assert got == want and want
 
 
+def test_parts_shared_with_other_contexts():
+    contexts = [b"abcXdef", b"zbcXdeg", b"cXq", b"X", b"bcX"]
+    assert suffix_dedup.shared_parts(contexts, [3, 3, 1, 0, 2]) == [(1, 6), (1, 6), (0, 2), (0, 1), (0, 3)]
+
+
 def test_suffix_array_by_lyndon_groups():
     draw = random.Random(4)
     for _ in range(500):
