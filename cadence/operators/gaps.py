@@ -130,13 +130,11 @@ def gap_histogram(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY
     _, points = instants(rows, spec)
     k, t = spec.key, spec.time
     linked = linked_points(points, spec, width)
-    positive = linked.where(F.col("prev").isNotNull()).select(
-        k, (F.col(t) - F.col("prev")).alias("gap"), F.lit(1).cast("long").alias("count")
-    )
-    zeros = linked.where(F.col(t).isNotNull()).select(
-        k, F.lit(0).cast("long").alias("gap"), (F.col("n") - F.lit(1)).alias("count")
-    ).where(F.col("count") > 0)
-    return positive.unionByName(zeros).groupBy(k, "gap").agg(F.sum("count").alias("count"))
+    # The gap into the instant, and a zero gap for each further row at it.
+    into = F.struct((F.col(t) - F.col("prev")).alias("gap"), F.lit(1).cast("long").alias("count"))
+    ties = F.struct(F.lit(0).cast("long").alias("gap"), (F.col("n") - F.lit(1)).alias("count"))
+    entries = linked.where(F.col(t).isNotNull()).select(k, F.inline(F.array(into, ties)))
+    return entries.where(F.col("gap").isNotNull() & (F.col("count") > 0)).groupBy(k, "gap").agg(F.sum("count").alias("count"))
 
 
 def nearest_rank_percentiles(

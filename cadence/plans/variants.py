@@ -111,6 +111,23 @@ def primary_language_cadence_query(spark: SparkSession, folder: str) -> DataFram
     return daily_cadence(inputs.commits(spark, folder), bridge_rows, ordered=False)
 
 
+def language_cadence_by_repo_size_query(spark: SparkSession, folder: str, large_bytes: int = 1_000_000) -> DataFrame:
+    """Daily cadence per language, apart for small and large repositories, so that big projects don't hide small ones.
+
+    A repository is large from ``large_bytes`` bytes of code on, all its
+    languages together; without any known size its class is null.
+    """
+    elements = language_elements(spark, folder)
+    size = F.sum("bytes")
+    classes = elements.groupBy("repo_name").agg(F.when(size >= large_bytes, "large").when(size < large_bytes, "small").alias("size_class"))
+    series = F.struct("language", "size_class").alias("language")
+    bridge_rows = elements.join(classes, "repo_name").select("repo_name", series)
+    totals = daily_totals(inputs.commits(spark, folder), bridge_rows)
+    return totals.select(
+        "language.language", "language.size_class", "date_commit", (F.col("gap_sum") / F.col("rows")).alias("avg_time"), "rows"
+    )
+
+
 def language_gap_extremes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per language: first and last commit time, total and largest gap, joined rows."""
     counts, points = instants(_tagged(spark, folder), CADENCE)
