@@ -36,6 +36,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 _SPLITS = "__splits"
 _SPLIT = "__split"
+_NULL_SPLITS = 4096
+#: Parts of each key in joins that split all keys alike.
+EVEN_SPLITS = 32
 
 
 def hot_keys(events: DataFrame, key: str, hot_rows: int) -> DataFrame:
@@ -49,6 +52,17 @@ def hot_keys(events: DataFrame, key: str, hot_rows: int) -> DataFrame:
     )
 
 
+def split_evenly(events: DataFrame, bridge: DataFrame, by: Sequence[str], splits: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a column ``split`` to join on besides the key.
+
+    For plans that can't count their keys first, such as streams and plain SQL:
+    every key's events are dealt into ``splits`` parts by the columns ``by``,
+    and every bridge row is copied once per part.
+    """
+    part = F.pmod(F.xxhash64(*by), F.lit(splits)).cast("int")
+    return events.withColumn("split", part), bridge.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+
+
 def fan_out(
     events: DataFrame,
     bridge: DataFrame,
@@ -81,11 +95,10 @@ def fan_out(
 
     hot = F.broadcast(hot_keys(events, key, hot_rows))
     cols = list(split_by) if split_by else [c for c in events.columns]
+    # Null keys match nothing; a left join keeps them, so they are spread over many tasks.
+    splits = F.when(F.col(key).isNull(), F.lit(_NULL_SPLITS)).otherwise(F.coalesce(F.col(_SPLITS), F.lit(1)))
     tagged_events = events.join(hot, key, "left").withColumn(
-        _SPLIT,
-        F.when(F.col(_SPLITS).isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col(_SPLITS)).cast("int")
-        ),
+        _SPLIT, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), splits).cast("int")
     ).drop(_SPLITS)
     copied_bridge = bridge.join(hot, key, "left").withColumn(
         _SPLIT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SPLITS), F.lit(1)) - F.lit(1)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.labels import DAY_SECONDS, day_number_label
 from cadence.operators.gaps import GapInput, gap_totals
-from cadence.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_ROWS
+from cadence.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_ROWS, EVEN_SPLITS, split_evenly
 from cadence.plans import inputs
 
 CADENCE = GapInput(key="language", time="time_sec", label="__day", weight="__w")
@@ -82,7 +82,7 @@ WITH tagged AS (
   SELECT b.language,
          c.time_sec,
          CAST(floor(unix_micros(c.date) / 86400000000) AS BIGINT) AS day
-  FROM {commits} c JOIN {bridge} b USING (repo_name)
+  FROM {commits} c JOIN {bridge} b USING (repo_name, split)
 ),
 grouped AS (
   SELECT language, day, time_sec,
@@ -123,17 +123,29 @@ FROM per_day
 """
 
 
-def daily_cadence_sql(spark: SparkSession, commit_rows: DataFrame, bridge_rows: DataFrame, width: int = DAY_SECONDS) -> DataFrame:
+def daily_cadence_sql(
+    spark: SparkSession,
+    commit_rows: DataFrame,
+    bridge_rows: DataFrame,
+    width: int = DAY_SECONDS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """The same metric as :func:`daily_cadence`, stated as one SQL statement.
 
     ``commit_rows`` needs ``repo_name, time_sec, date``; ``bridge_rows`` needs
     ``repo_name, language``.  Rows come in no set order; sort the result
-    (``orderBy("date_commit", "language")``) for day order.
+    (``orderBy("date_commit", "language")``) for day order.  A bridge of more
+    than ``broadcast_rows`` rows is joined with every repository split into parts.
     """
+    small = bridge_rows.count() <= broadcast_rows
+    commit_rows, bridge_rows = split_evenly(
+        commit_rows.select("repo_name", "time_sec", "date"), bridge_rows.select("repo_name", "language"),
+        ["time_sec", "date"], 1 if small else EVEN_SPLITS,
+    )
     return spark.sql(
         DAILY_CADENCE_SPARK_SQL,
-        commits=commit_rows.select("repo_name", "time_sec", "date"),
-        bridge=bridge_rows.select("repo_name", "language"),
+        commits=commit_rows,
+        bridge=F.broadcast(bridge_rows) if small else bridge_rows,
         width=int(width),
     )
 

@@ -110,18 +110,21 @@ def listed_repo_commits_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SQL_OVER_FRAMES = """
-WITH tagged AS (
-  SELECT c.repo_name, b.language FROM {commits} c JOIN {bridge} b USING (repo_name)
+WITH per_repo AS (
+  SELECT repo_name, count(*) AS n FROM {commits} GROUP BY repo_name
 ),
 per_language AS (
-  SELECT language, count(*) AS n FROM tagged GROUP BY language
+  SELECT b.language, sum(c.n) AS n FROM per_repo c JOIN {bridge} b USING (repo_name) GROUP BY b.language
 )
 SELECT language, n FROM per_language
 """
 
 
 def sql_over_frames_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Joined commit rows per language, in SQL with chained CTEs over frames passed by name."""
+    """Joined commit rows per language, in SQL with chained CTEs over frames passed by name.
+
+    Commits are counted per repository before the join, so a busy repository is one row in it.
+    """
     return spark.sql(
         SQL_OVER_FRAMES,
         commits=inputs.commits(spark, folder).select("repo_name"),

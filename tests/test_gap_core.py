@@ -156,3 +156,5 @@ def test_split_join_path_on_real_tables(spark, scale):
     )
     want = {(r[0], r[1]): r[2] for r in duck(folder).execute(reference_sql("daily_cadence")).fetchall()}
     assert as_dict(got) == pytest.approx(want)
+    in_sql = daily_cadence_sql(spark, inputs.commits(spark, folder), inputs.bridge(spark, folder), broadcast_rows=-1)
+    assert as_dict(in_sql) == pytest.approx(want)
