@@ -113,12 +113,10 @@ def gap_rows(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SECO
     _, points = instants(rows, spec)
     k, t = spec.key, spec.time
     linked = linked_points(points, spec, width)
-    # The null-time group is one point too: all its rows get a null previous time.
-    firsts = linked.select(k, t, "prev")
-    ties = repeat_rows(linked.withColumn("__more", F.col("n") - F.lit(1)), "__more").select(
-        k, t, F.col(t).alias("prev")
-    )
-    out = firsts.unionByName(ties)
+    # Null times are one point too: all their rows get a null previous time.
+    first = F.struct(F.col("prev"), F.lit(1).cast("long").alias("__rows"))
+    ties = F.struct(F.col(t).alias("prev"), (F.col("n") - F.lit(1)).alias("__rows"))
+    out = repeat_rows(linked.select(k, t, F.inline(F.array(first, ties))), "__rows").select(k, t, "prev")
     return out.withColumn("gap", F.col(t) - F.col("prev"))
 
 

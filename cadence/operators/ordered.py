@@ -159,12 +159,14 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
 
     Two nested explodes keep every generated array at most
     ``max(chunk, times / chunk)`` long, so a large count never builds one huge
-    array in a task.
+    array in a task.  Between the two, the chunks are dealt over all tasks, so
+    that no task writes out a large count alone.
     """
     positive = df.where(F.col(times) > 0)
     chunks = positive.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), (F.ceil(F.col(times) / F.lit(chunk)) - F.lit(1)).cast("long")))
     )
+    chunks = chunks.repartition(*chunks.columns)
     size = F.least(F.lit(chunk).cast("long"), F.col(times) - F.col("__chunk") * F.lit(chunk))
     return chunks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), size.cast("long")))).drop(
         "__chunk", "__copy"

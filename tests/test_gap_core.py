@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import day_label
-from cadence.plans import inputs, reference_sql
-from cadence.plans.daily import daily_cadence, daily_cadence_sql
+from cadence.plans import inputs, reference_sql, variants
+from cadence.plans.daily import daily_cadence, daily_cadence_query, daily_cadence_sql
+from cadence.plans.extract import commit_gaps_query
 from cadence.plans.inputs import with_days
 from tests import brute
 from tests.conftest import data_dir, duck
@@ -158,3 +160,15 @@ def test_split_join_path_on_real_tables(spark, scale):
     assert as_dict(got) == pytest.approx(want)
     in_sql = daily_cadence_sql(spark, inputs.commits(spark, folder), inputs.bridge(spark, folder), broadcast_rows=-1)
     assert as_dict(in_sql) == pytest.approx(want)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [daily_cadence_query, commit_gaps_query, variants.gap_percentiles_query, variants.approx_gap_percentiles_query],
+    ids=lambda job: job.__name__,
+)
+def test_commits_are_scanned_once(spark, job):
+    result = job(spark, data_dir("sf0.01"))
+    result.collect()
+    executed = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[.*committer", executed)) == 1
