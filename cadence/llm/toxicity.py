@@ -12,6 +12,10 @@ The lexicons are found in a bounded sample of labelled texts: beginnings of
 words that occur in many toxic texts and hardly in clean ones.  Beginnings
 rather than words, because inflected forms of an insult are many.  Near copies
 count once there, or the words of one much-copied text would look telling.
+
+A long clean text has a few entries by chance, but far apart.  How dense they
+stand in toxic texts is measured on the same sample, and occurrences count as
+far as they exceed a set share of that density.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ BEGINNINGS = (3, 4, 5, 6, 7, 0)
 MIN_TEXTS, MIN_SHARE = 4, 0.004
 #: ... and in toxic texts this many times as often as in clean ones.
 MIN_RATIO = 12.0
+#: Share of toxic texts' density of entries that clean texts may have by chance.
+CHANCE_SHARE = 0.2
 REJECT_AT = 0.7
 
 _SLOTS = 1 << 20
@@ -98,7 +104,7 @@ def _find_lexicon(sample: DataFrame) -> np.ndarray:
 
 
 class Measures:
-    """What the voters see of each text: occurrences of each lexicon's entries, and the patterns."""
+    """What there is to see of each text: occurrences of each lexicon's entries, the number of words, and the patterns."""
 
     def __init__(self, lexicon: np.ndarray):
         self.lexicon = lexicon
@@ -106,7 +112,7 @@ class Measures:
         self.slots[lexicon & np.uint64(_SLOTS - 1)] = True
 
     def of(self, block: Block) -> np.ndarray:
-        out = np.zeros((len(block), len(BEGINNINGS) + 3))
+        out = np.zeros((len(block), len(BEGINNINGS) + 4))
         any_hit = None
         for k, hashes, words, first in _beginnings(block):
             any_hit = np.zeros(first[-1], dtype=bool) if any_hit is None else any_hit
@@ -114,7 +120,8 @@ class Measures:
             hit = words[maybe[np.isin(hashes[maybe], self.lexicon)]]
             any_hit[hit] = True
             out[:, k] = np.diff(np.searchsorted(hit, first))
-        out[:, -3] = np.diff(np.searchsorted(np.flatnonzero(any_hit), first))
+        out[:, -3] = np.diff(first)
+        out[:, -4] = np.diff(np.searchsorted(np.flatnonzero(any_hit), first))
         count = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[block.starts])
         out[:, -2] = count(_CAPITAL[block.data]) / np.maximum(count(_LETTER[block.data]), 1)
         marks = block.data == ord("!")
@@ -122,6 +129,21 @@ class Measures:
         return out
 
 
+def entry_density(measures: np.ndarray, labels: np.ndarray) -> float:
+    """Words that are an entry of any lexicon, as a share of all words of the toxic texts."""
+    toxic = measures[labels == 1]
+    return float(toxic[:, -4].sum() / max(toxic[:, -3].sum(), 1))
+
+
+def beyond_chance(measures: np.ndarray, density: float) -> np.ndarray:
+    """The measurements without the number of words, and with occurrences that may be chance taken off.
+
+    In a short text these are less than one, so every occurrence counts.
+    """
+    counts = measures[:, :-3] - np.floor(CHANCE_SHARE * density * measures[:, -3:-2])
+    return np.concatenate([np.maximum(counts, 0), measures[:, -2:]], axis=1)
+
+
 def cast_votes(measures: np.ndarray) -> np.ndarray:
     """Votes of every voter on every text: 1 toxic, -1 clean, 0 none.
 
@@ -192,18 +214,19 @@ def _measure(measures: Measures):
 
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measures, weights = model.value
+        measures, density, weights = model.value
         for batch in batches:
             for block in blocks(batch.column("text")):
-                score = 1 / (1 + np.exp(-np.clip(classifier_inputs(measures.of(block)) @ weights, -30, 30)))
+                inputs = classifier_inputs(beyond_chance(measures.of(block), density))
+                score = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
                 rest = [batch.column(c).slice(block.first, len(block)) for c in batch.schema.names if c != "text"]
                 yield pa.RecordBatch.from_arrays([*rest, pa.array(score)], [c for c in batch.schema.names if c != "text"] + ["score"])
 
     return run
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Measures, np.ndarray]:
-    """The voters' lexicons and the classifier's weights, from about ``rows`` labelled rows that aren't held out."""
+def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Measures, float, np.ndarray]:
+    """The lexicons, their density in toxic texts and the classifier's weights, from about ``rows`` labelled rows that aren't held out."""
     spark = docs.sparkSession
     usable = labels.where(~held_out() & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select(
         F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")
@@ -220,10 +243,13 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     measures = Measures(_find_lexicon(sample))
     seen = sample.mapInArrow(_measure(measures), "toxic int, seen array<double>").toArrow()
     if not seen.num_rows:
-        return measures, np.append(np.zeros(classifier_inputs(np.zeros((1, len(BEGINNINGS) + 3))).shape[1] - 1), -5.0)
-    matrix = np.stack(seen.column("seen").to_pylist())
-    belief = fit_label_model(cast_votes(matrix), seen.column("toxic").to_numpy())
-    return measures, fit_classifier(classifier_inputs(matrix), belief)
+        inputs = classifier_inputs(np.zeros((1, len(BEGINNINGS) + 3))).shape[1]
+        return measures, 0.0, np.append(np.zeros(inputs - 1), -5.0)
+    matrix, toxic = np.stack(seen.column("seen").to_pylist()), seen.column("toxic").to_numpy()
+    density = entry_density(matrix, toxic)
+    matrix = beyond_chance(matrix, density)
+    belief = fit_label_model(cast_votes(matrix), toxic)
+    return measures, density, fit_classifier(classifier_inputs(matrix), belief)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

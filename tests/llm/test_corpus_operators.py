@@ -246,6 +246,13 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert [told[1000 + i].lang_pred == "und" for i in range(3)] == [True] * 3 and told[1003].lang_pred != "und"
 
 
+def test_sparse_findings_in_long_texts_are_chance():
+    # Two lexicons, their sum, the number of words, capitals and marks.
+    seen = np.array([[2, 1, 3, 100, 0.1, 0], [2, 1, 3, 5000, 0.1, 0], [60, 0, 60, 3000, 0.1, 0]])
+    assert toxicity.entry_density(seen, np.array([0, 0, 1])) == 0.02
+    assert toxicity.beyond_chance(seen, 0.02).tolist() == [[2, 1, 3, 0.1, 0], [0, 0, 0, 0.1, 0], [48, 0, 48, 0.1, 0]]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.find_copies(none).count() == near_dedup.near_groups(none).count() == mixing.mix_sources(none).count() == 0
