@@ -17,9 +17,11 @@ is reachable over links.  The work narrows down in steps:
    those in reach of the threshold on their full sets.  Documents found leave
    the search, so a large group of near copies is soon exhausted.
 
-A neighbourhood too large for one task is split into blocks, and every pair of
-blocks is searched by itself; the links of all searches are joined up at the
-end.  This keeps every link at the cost of reading a block once for each other.
+A neighbourhood too large for one task is split into blocks.  Each block is
+searched together with the next, which joins a large group of near copies from
+end to end.  Documents of the largest group need no more comparing with each
+other; only those outside it are then searched against all blocks.  So no link
+between groups is lost, and the usual cost is a few readings of each block.
 """
 
 from __future__ import annotations
@@ -185,24 +187,53 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     members = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     areas = connected_components(members, edges, f"{folder}/areas")
 
+    def search(members: DataFrame, name: str) -> DataFrame:
+        """Links among the documents of each ``component`` and ``block``."""
+        texts = members.hint("shuffle_hash").join(docs.select("doc_id", "text"), "doc_id")
+        texts.groupBy("component", "block").applyInArrow(_search(shingle_words, percent), "a long, b long").write.parquet(
+            f"{folder}/{name}"
+        )
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def joined_up(links: DataFrame, name: str) -> DataFrame:
+        linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return connected_components(linked, links, f"{folder}/{name}")
+
     sized = areas.join(nodes.select("node", "n_shingles"), "node")
-    splits = sized.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(SEARCH_SHINGLES)).cast("int").alias("splits")
-    )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("splits")).cast("int")
-    placed = areas.join(splits, "component").select(F.col("node").alias("doc_id"), "component", "splits").withColumn("own", own)
-    texts = placed.hint("shuffle_hash").join(docs.select("doc_id", "text"), "doc_id")
-    searches = (
-        texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
-        .where("splits = 1 or own != other")
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
-    )
-    searches.groupBy("component", "i", "j").applyInArrow(_search(shingle_words, percent), "a long, b long").write.parquet(
-        f"{folder}/links"
-    )
-    links = spark.read.parquet(f"{folder}/links")
-    linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups = connected_components(linked, links, f"{folder}/groups")
+    blocks_needed = F.ceil(F.sum("n_shingles") / F.lit(SEARCH_SHINGLES)).cast("int")
+    splits = sized.groupBy("component").agg(blocks_needed.alias("splits"))
+    sized.join(splits, "component").select(
+        F.col("node").alias("doc_id"), "component", "n_shingles", "splits", F.pmod(F.xxhash64("node"), "splits").cast("int").alias("own")
+    ).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    # Search k has the blocks k and k + 1.
+    searches = F.sequence(F.greatest(F.col("own") - 1, F.lit(0)), F.least(F.col("own"), F.greatest(F.col("splits") - 2, F.lit(0))))
+    links = search(placed.select("doc_id", "component", F.explode(searches).alias("block")), "links")
+    groups = joined_up(links, "groups")
+
+    large = placed.where("splits > 2")
+    if not large.isEmpty():
+        rooted = large.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("root")), "doc_id", "left").withColumn(
+            "root", F.coalesce("root", "doc_id")
+        )
+        largest = rooted.groupBy("component", "root").agg(F.sum("n_shingles").alias("size")).groupBy("component").agg(
+            F.max_by("root", F.struct("size", "root")).alias("largest")
+        )
+        outside = rooted.join(largest, "component").where("root != largest")
+        parts = outside.groupBy("component").agg(blocks_needed.alias("parts"))
+        part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
+        up_to = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        # Every part of the documents outside meets every block.
+        members = (
+            large.join(parts, "component").withColumn("part", up_to("parts")).select("doc_id", "component", "part", "own", "splits")
+            .unionByName(
+                outside.join(parts, "component").withColumn("part", part).withColumn("own", up_to("splits"))
+                .select("doc_id", "component", "part", "own", "splits")
+            )
+            .distinct()
+        )
+        more = search(members.select("doc_id", "component", (F.col("part").cast("long") * F.col("splits") + F.col("own")).alias("block")), "more_links")
+        groups = joined_up(links.unionByName(more), "all_groups")
 
     grouped = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return sketches.join(grouped, same, "left").select(
