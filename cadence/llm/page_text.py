@@ -12,6 +12,10 @@ or comments, by their tag, role, class or id.  Their lines are walls with a
 length of zero.  A surge reaches out to the walls around it, so that a headline
 or a short last paragraph stays with its article.  Text inside links counts
 little, for menus that nobody marked.
+
+Inside an article or main element nothing is left to guess: every line there
+that isn't marked as something else is main text, be it a list of links or a
+few words between two adverts.
 """
 
 from __future__ import annotations
@@ -76,8 +80,8 @@ def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
     return False
 
 
-def text_lines(page: str) -> tuple[list[str], np.ndarray, list[int]]:
-    """The lines of text that a page's blocks leave, the length of each outside links, and the container of each.
+def text_lines(page: str) -> tuple[list[str], np.ndarray, list[int], np.ndarray]:
+    """The lines of text that a page's blocks leave, and of each the length outside links, the container, and whether it is in an article.
 
     A wall is an empty line.
 
@@ -154,14 +158,14 @@ def text_lines(page: str) -> tuple[list[str], np.ndarray, list[int]]:
     if 2 * sizes[within].sum() > sizes.sum():
         lines = [line if own else "" for line, own in zip(lines, inside)]
         sizes[~within] = 0
-    return lines, sizes, homes
+    return lines, sizes, homes, within
 
 
 def main_text(page: str | None) -> str:
-    """The lines between surges and dives of the text lengths, joined by line feeds; empty if there are none."""
+    """The lines of articles and those between surges and dives of the text lengths, joined by line feeds; empty if there are none."""
     if not page:
         return ""
-    lines, lengths, homes = text_lines(page)
+    lines, lengths, homes, taken = text_lines(page)
     if not lines:
         return ""
     # Text dives at walls, and where a whole window of lines has none outside links.
@@ -178,7 +182,9 @@ def main_text(page: str | None) -> str:
     # A short paragraph that an advert cuts off from its article still stands in the same element.
     main = {home for s in kept for home in homes[slice(*s)]}
     kept = [s for s in stretches if s in kept or main.issuperset(homes[slice(*s)])]
-    return "\n".join(line for begin, end in kept for line in lines[begin:end])
+    for begin, end in kept:
+        taken[begin:end] = True
+    return "\n".join(line for line, own in zip(lines, taken) if own)
 
 
 def _texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

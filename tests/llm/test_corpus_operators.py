@@ -214,6 +214,16 @@ def test_page_text(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("broken", 6)}
 
 
+def test_every_unmarked_line_of_an_article_is_text():
+    # A made-up page: a linked headline, a short section between adverts, and a list of sources.
+    page = """<body><div><a href=x>Home</a></div><div>Daily news</div><article><h1><a href=y>A linked headline</a></h1>
+    <div class="ad">Buy this</div><section><p>Brief.</p></section><div class="ad">Buy that</div>
+    <p>The first paragraph is long enough to count as text.</p>
+    <ul><li><a href=1>Source one</a></li><li><a href=2>Source two</a></li><li><a href=3>Source three</a></li></ul></article></body>"""
+    want = ["A linked headline", "Brief.", "The first paragraph is long enough to count as text.", "Source one", "Source two", "Source three"]
+    assert page_text.main_text(page).split("\n") == want
+
+
 def labelled(spark):
     draw = random.Random(6)
     rows, labels = [], []
