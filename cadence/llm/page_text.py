@@ -34,10 +34,10 @@ from cadence.llm import share_package
 #: Lines in a window, and the summed length from which text surges.
 WINDOW, SURGE = 3, 40
 
-# Elements whose content is never text of the page.
-_RAW = r"script|style|noscript|template|svg|iframe|object|math|canvas|textarea|title|select|button"
+# Elements whose content is never text of the page; annotations are a formula's source, which browsers don't show.
+_RAW = r"script|style|noscript|template|svg|iframe|object|annotation-xml|annotation|canvas|textarea|title|select|button"
 # Elements that hold something else than the main text.
-_ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "head", "figcaption"}
+_ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 # Words in class and id that name such elements.
 _ASIDE_NAMES = re.compile(
@@ -51,6 +51,10 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
     "var", "wbr",
+    # Formulas and their parts.
+    "maction", "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded",
+    "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd",
+    "mtext", "mtr", "munder", "munderover", "none", "semantics",
 }
 # Elements that hold a part of the page; lines in the same one belong together.
 _CONTAINERS = {"html", "body", "div", "section", "article", "main", "td"}

@@ -224,6 +224,13 @@ def test_every_unmarked_line_of_an_article_is_text():
     assert page_text.main_text(page).split("\n") == want
 
 
+def test_captions_and_formulas_are_text():
+    page = """<article><p>The energy of a body at rest is <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
+    <annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math> in all units.</p>
+    <figure><img src=x><figcaption>A body at rest.</figcaption></figure><p>Last.</p></article>"""
+    assert page_text.main_text(page) == "The energy of a body at rest is E=mc2 in all units.\nA body at rest.\nLast."
+
+
 def labelled(spark):
     draw = random.Random(6)
     rows, labels = [], []
