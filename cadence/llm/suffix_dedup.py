@@ -132,10 +132,11 @@ def _contexts_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     begin = np.arange(n - ANCHOR + 1)
     hashes = block.hash_ranges(sums, begin, begin + ANCHOR)
     least = _extreme(np.minimum, hashes, REACH)
-    # Where an anchor lies; the same one twice within a window's reach means that the text repeats itself there.
+    # Where an anchor lies.  Windows in a row that share an anchor find it again after REACH bytes at most; then the text
+    # may repeat itself there.
     edge = np.zeros(REACH - 1, dtype=np.uint64)
     anchored = np.flatnonzero(hashes == _extreme(np.maximum, np.concatenate([edge, least, edge]), REACH))
-    again = anchored[:-1][(hashes[anchored[1:]] == hashes[anchored[:-1]]) & (np.diff(anchored) < REACH)]
+    again = anchored[:-1][(hashes[anchored[1:]] == hashes[anchored[:-1]]) & (np.diff(anchored) <= REACH)]
 
     fits = np.ones(n - WINDOW + 1, dtype=bool)
     for edge in block.starts[1:-1]:

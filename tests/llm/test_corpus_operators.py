@@ -141,7 +141,8 @@ def test_repeated_phrases(docs, rows):
     assert by_id(phrase_dedup.remove_repeats(docs)).keys() == {r[0] for r in rows}
 
 
-def test_repeated_bytes(docs, rows):
+def repeated_bytes(rows):
+    """By brute force: of each document that loses bytes, their places."""
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
@@ -152,8 +153,25 @@ def test_repeated_bytes(docs, rows):
             seen.add(data[k : k + 100])
         if gone:
             want[i] = gone
-    got = {r.id: {j for a, b in zip(r.spans[::2], r.spans[1::2]) for j in range(a, b)} for r in suffix_dedup.find_repeated_bytes(docs).collect()}
-    assert got == want and want
+    return want
+
+
+def found_bytes(docs):
+    return {r.id: {j for a, b in zip(r.spans[::2], r.spans[1::2]) for j in range(a, b)} for r in suffix_dedup.find_repeated_bytes(docs).collect()}
+
+
+def test_repeated_bytes(docs, rows):
+    want = repeated_bytes(rows)
+    assert found_bytes(docs) == want and want
+
+
+def test_repeated_bytes_in_periodic_texts(spark):
+    draw = random.Random(7)
+    periods = [*range(1, 131), *[64, 65, 66] * 8]
+    units = ["".join(draw.choices("abcdefgh", k=period)) for period in periods]
+    rows = [(i, (unit * 300)[: max(3 * len(unit), len(unit) + 100) + i % 3]) for i, unit in enumerate(units)]
+    want = repeated_bytes(rows)
+    assert found_bytes(spark.createDataFrame(rows, "doc_id long, text string")) == want and len(want) == len(rows)
 
 
 def test_parts_shared_with_other_contexts():
