@@ -4,8 +4,9 @@ A text is the average of the embeddings of its subwords: runs of two to four
 bytes, hashed to a fixed number of buckets, with white space as one kind of
 byte so that beginnings and ends of words count.  A linear softmax on the
 average gives the languages' chances.  Embeddings and softmax are trained
-together by stochastic gradient descent on a bounded sample of labelled texts
-and short pieces of them, so that a few words are enough to tell.
+together by stochastic gradient descent on labelled texts and short pieces of
+them, so that a few words are enough to tell.  The sample of texts is bounded for
+each language by itself: a rare one is learned however many rows the others have.
 
 Averaging and the softmax are both linear.  After training, the two are
 multiplied out to one small table of scores per bucket and language, and a
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from cadence.llm import share_package
 from cadence.llm.textscan import IS_SPACE, LOWER_ASCII, Block, blocks
 
-#: Labelled rows that are learned from, about; the only bound on what is read.
-TRAINING_ROWS = 3_000
+#: Labelled rows of each language that are learned from, about; all if it has fewer.
+LANGUAGE_ROWS = 750
 #: Words in the pieces that each training text gives besides itself.
 PIECES = (1, 3, 10, 40)
 SUBWORDS = (2, 3, 4)
@@ -142,12 +143,17 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, precision: float = PRECISI
     return factor, float(chance.max(axis=1)[order[good[-1]]]) if len(good) else 1.0
 
 
-def learn(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """A model from about ``rows`` rows with text and ``lang`` that aren't held out."""
+def training_sample(docs: DataFrame, rows: int = LANGUAGE_ROWS) -> DataFrame:
+    """``text, lang`` of about ``rows`` rows of each language that have text and aren't held out, by a hash of the id."""
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, rows / max(usable.select("doc_id").count(), 1))
-    drawn = usable.where(F.pmod(F.xxhash64(F.lit(13), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    seen = drawn.select("text", "lang").mapInArrow(
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    place = F.pmod(F.xxhash64(F.lit(13), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return usable.select("text", "lang", place.alias("place")).join(F.broadcast(sizes), "lang").where(F.col("place") * F.col("size") < rows).select("text", "lang")
+
+
+def learn(docs: DataFrame, rows: int = LANGUAGE_ROWS) -> Model:
+    """A model from about ``rows`` rows of each language; see :func:`training_sample`."""
+    seen = training_sample(docs, rows).mapInArrow(
         _training_rows, "lang string, aside boolean, buckets array<smallint>, counts array<float>"
     ).toArrow()
     names = seen.column("lang").to_pylist()
@@ -162,8 +168,12 @@ def learn(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     texts = [(flat[0][a:b].astype(np.int64), flat[1][a:b]) for a, b in zip(cuts, cuts[1:])]
     order = np.lexsort((cuts[1:] - cuts[:-1], labels, [float(c @ (b + 1)) for b, c in texts]))
     aside = seen.column("aside").to_numpy(zero_copy_only=False).astype(bool)
+    # A language with all its texts kept aside would not be learned.
+    aside &= np.isin(labels, labels[~aside])
     fit, test = order[~aside[order]], order[aside[order]]
-    fit = fit if len(fit) else order
+    # The texts of a rare language are seen more often, a tenth as often as the commonest's together, or it would never be the likeliest.
+    sizes = np.bincount(labels[fit], minlength=len(languages))
+    fit = np.repeat(fit, np.maximum(1, -(-sizes.max() // (10 * sizes)))[labels[fit]])
     table, bias = train([texts[i] for i in fit], labels[fit], len(languages))
     test = test if len(test) else fit
     factor, accept_at = calibrate(_scores([texts[i] for i in test], table, bias), labels[test])
@@ -208,10 +218,11 @@ def _predict(shared):
     return run
 
 
-def identify_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+def identify_language(docs: DataFrame, rows: int = LANGUAGE_ROWS) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``, ``lang``): the language of its text.
 
-    ``lang`` is only learned from, on rows that aren't held out.  Returns
+    ``lang`` is only learned from, on about ``rows`` rows of each language that
+    aren't held out.  Returns
     ``doc_id, held_out, lang_pred, score, accepted``: the likeliest language of
     those learned, its calibrated probability, and whether that is high enough
     to rely on.  A text that is null or has no letter gets ``und`` and score 0,

@@ -281,6 +281,15 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert [told[1000 + i].lang_pred == "und" for i in range(3)] == [True] * 3 and told[1003].lang_pred != "und"
 
 
+def test_rare_languages_are_learned(spark):
+    docs, *_ = labelled(spark)
+    draw = random.Random(8)
+    rare = [(5000 + i, " ".join("".join(draw.choices("klmno", k=5)) for _ in range(30)), "zz") for i in range(9)]
+    told = by_id(language.identify_language(docs.select("doc_id", "text", "lang").unionByName(spark.createDataFrame(rare, "doc_id long, text string, lang string")), 60))
+    assert {told[i].lang_pred for i, *_ in rare} == {"zz"}
+    assert {told[i].lang_pred for i in range(900)} == {"xx", "yy"}
+
+
 def test_sparse_findings_in_long_texts_are_chance():
     # Two lexicons, their sum, the number of words, capitals and marks.
     seen = np.array([[2, 1, 3, 100, 0.1, 0], [2, 1, 3, 5000, 0.1, 0], [60, 0, 60, 3000, 0.1, 0]])
