@@ -59,12 +59,18 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def subword_buckets(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For each subword length, the bucket of the subword that starts at each byte (the last ones wrap to spaces)."""
+def subword_buckets(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each subword length, the bucket of the subword that starts at each byte; past the end of a text there are spaces.
+
+    ``starts`` has where each text starts, and the end of the last.
+    """
     padded = np.concatenate([_PLAIN[data], np.full(max(SUBWORDS), 32, dtype=np.uint8)]).astype(np.uint32)
     code = padded[: len(data)].copy()
     for size in range(2, max(SUBWORDS) + 1):
-        code = (code << np.uint32(8)) | padded[size - 1 : size - 1 + len(data)]
+        following = padded[size - 1 : size - 1 + len(data)].copy()
+        for left in range(1, size):
+            following[starts[1:][np.diff(starts) >= left] - left] = 32
+        code = (code << np.uint32(8)) | following
         if size in SUBWORDS:
             yield ((code ^ np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
@@ -86,7 +92,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 data = np.frombuffer(piece.encode("utf-8", "replace"), dtype=np.uint8)
                 if not len(data):
                     continue
-                counts = np.bincount(np.concatenate(list(subword_buckets(data))), minlength=BUCKETS)
+                counts = np.bincount(np.concatenate(list(subword_buckets(data, np.array([0, len(data)])))), minlength=BUCKETS)
                 used = np.flatnonzero(counts)
                 out.append((lang, group % 5 == 0, used.astype(np.int16), counts[used].astype(np.float32)))
         if out:
@@ -186,7 +192,7 @@ def classify(block: Block, model: Model) -> tuple[np.ndarray, np.ndarray]:
     full = np.flatnonzero(sizes)
     scores = np.zeros((len(block), len(model.languages)), dtype=np.float64)
     if len(full):
-        for buckets in subword_buckets(block.data):
+        for buckets in subword_buckets(block.data, block.starts):
             for k in range(len(model.languages)):
                 scores[full, k] += np.add.reduceat(model.table[:, k][buckets], block.starts[full], dtype=np.float64)
     chance = _softmax(scores / np.maximum(sizes * len(SUBWORDS), 1)[:, None] + model.bias)

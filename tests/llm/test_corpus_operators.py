@@ -10,11 +10,13 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.llm import (
     decontamination, exact_dedup, language, mixing, near_dedup, page_text, phrase_dedup, secrets, suffix_dedup, toxicity,
 )
+from cadence.llm.textscan import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, anchor string"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -281,6 +283,15 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert [told[1000 + i].lang_pred == "und" for i in range(3)] == [True] * 3 and told[1003].lang_pred != "und"
 
 
+def test_subwords_end_with_their_text():
+    texts = ["ab", "", "c", "defgh", "ij", ""]
+    block = next(blocks(pa.array(texts)))
+    alone = [next(blocks(pa.array([text]))) for text in texts]
+    together = zip(*(language.subword_buckets(b.data, b.starts) for b in alone))
+    for got, want in zip(language.subword_buckets(block.data, block.starts), together, strict=True):
+        assert got.tolist() == np.concatenate(want).tolist()
+
+
 def test_rare_languages_are_learned(spark):
     docs, *_ = labelled(spark)
     draw = random.Random(8)
