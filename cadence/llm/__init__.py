@@ -13,6 +13,9 @@ query of ``(spark, folder)`` that applies it to the tables in ``folder``:
 * ``suffix_dedup``     -- byte strings repeated anywhere in the corpus.
 * ``exact_dedup``      -- documents with equal texts.
 * ``near_dedup``       -- groups of documents with nearly equal texts.
+* ``set_join``         -- all pairs of documents with similar sets of words, as groups.
+* ``whitening``        -- the leading whitened components of embeddings.
+* ``spelling``         -- spelling variants of words and the form they belong to.
 
 ``textscan`` holds what they share: scans of UTF-8 text in Arrow batches.
 """
