@@ -31,71 +31,93 @@ SCALE = 256
 #: Points of the quadrature on the upper half of the circle.
 POINTS = 8
 MAX_SWEEPS = 40
+PIVOT_BLOCK = 32
+#: Eigenvalues closer than this, as a share of the largest possible one, are extracted together.
+CLOSE = 1e-4
 _EPS = np.finfo(float).eps
 
 
 def count_above(matrix: np.ndarray, shift: float) -> int:
-    """Number of eigenvalues of a symmetric matrix above ``shift``: the positive pivots of the shifted matrix."""
-    scale = np.abs(matrix).max() or 1.0
+    """Number of eigenvalues of a symmetric matrix above ``shift``: the positive pivots of the shifted matrix.
+
+    Pivots are taken a block at a time, as the eigenvalues of blocks on the diagonal.
+    """
+    tiny = (np.abs(matrix).max() or 1.0) * _EPS * len(matrix)
     left = matrix - shift * np.eye(len(matrix))
     positive = 0
     while len(left):
-        # The largest pivot on the diagonal first; pivots of almost nothing stand for a shift moved by rounding.
-        at = int(np.abs(np.diag(left)).argmax())
-        order = np.r_[at, np.delete(np.arange(len(left)), at)]
-        left = left[np.ix_(order, order)]
-        pivot = left[0, 0]
-        if abs(pivot) < scale * _EPS * len(matrix):
-            pivot = -scale * _EPS * len(matrix)
-        positive += pivot > 0
-        left = left[1:, 1:] - np.outer(left[1:, 0], left[0, 1:]) / pivot
-    return int(positive)
-
-
-def eigenpairs_between(matrix: np.ndarray, low: float, high: float, expected: int) -> tuple[np.ndarray, np.ndarray]:
+        pivots, turned = np.linalg.eigh(left[:PIVOT_BLOCK, :PIVOT_BLOCK])
+        # A pivot of almost nothing stands for a shift moved by rounding.
+        pivots = np.where(np.abs(pivots) < tiny, -tiny, pivots)
+        positive += int((pivots > 0).sum())
+        across = left[PIVOT_BLOCK:, :PIVOT_BLOCK] @ turned
+        left = left[PIVOT_BLOCK:, PIVOT_BLOCK:] - (across / pivots) @ across.T
+    return positive
+
+
+def eigenpairs_between(matrix: np.ndarray, low: float, high: float, expected: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The ``expected`` eigenvalues in ``(low, high]``, falling, and their unit eigenvectors in columns.
 
-    Raises ``ArithmeticError`` if they don't all converge.
+    ``expected`` is checked by counting.  Raises ``ArithmeticError`` unless just so many converge to ``tolerance``.
     """
     size = len(matrix)
+    if count_above(matrix, low) - count_above(matrix, high) != expected:
+        raise ArithmeticError(f"not {expected} eigenvalues between {low} and {high}")
     nodes, weights = np.polynomial.legendre.leggauss(POINTS)
     turn = np.exp(0.5j * np.pi * (1 - nodes))
     centre, radius = (low + high) / 2, (high - low) / 2
     shifted = [(centre + radius * t) * np.eye(size) - matrix for t in turn]
     block = np.random.default_rng(0).standard_normal((size, min(size, expected + expected // 2 + 2)))
-    tolerance = 8 * size * _EPS * max(abs(low), abs(high))
     best = np.inf
     for _ in range(MAX_SWEEPS):
         projected = sum(w * (t * np.linalg.solve(s, block)).real for w, t, s in zip(weights, turn, shifted))
         basis = np.linalg.qr(projected)[0]
         values, mixed = np.linalg.eigh(basis.T @ matrix @ basis)
         block = basis @ mixed
-        inside = np.flatnonzero((values > low) & (values <= high))[::-1]
-        error = np.abs(matrix @ block[:, inside] - block[:, inside] * values[inside]).max(initial=0)
-        if len(inside) == expected and error <= tolerance and error >= best / 2:
+        errors = np.abs(matrix @ block - block * values).max(axis=0)
+        # The columns beyond those expected are noise, whose values may fall anywhere.
+        inside = np.flatnonzero((values > low) & (values <= high))
+        inside = np.sort(inside[np.argsort(errors[inside])][:expected])[::-1]
+        error = errors[inside].max() if len(inside) == expected else np.inf
+        if error <= tolerance and error >= best / 2:
             return values[inside], block[:, inside]
-        best = min(best, error) if len(inside) == expected else np.inf
+        best = min(best, error)
     raise ArithmeticError(f"{len(inside)} of {expected} eigenvalues between {low} and {high}, error {error}")
 
 
-def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` largest eigenvalues above rounding error, falling, and their unit eigenvectors in columns."""
-    high = np.abs(matrix).sum(axis=1).max(initial=0) * (1 + 1e-6)
-    floor = len(matrix) * _EPS * high * 4
-    count = min(count, count_above(matrix, floor)) if high > 0 else 0
-    if count == 0:
-        return np.zeros(0), np.zeros((len(matrix), 0))
-    low, above = floor, high
-    # Halve until the interval holds as few more as equal or close eigenvalues allow.
-    while (inside := count_above(matrix, low)) > count and above - low > 1e-3 * high:
-        middle = (low + above) / 2
-        if count_above(matrix, middle) >= count:
-            low = middle
-        else:
-            above = middle
-    values, vectors = eigenpairs_between(matrix, low, high, inside)
-    vectors = vectors[:, :count] * np.sign(vectors[np.abs(vectors[:, :count]).argmax(axis=0), np.arange(count)])
-    return values[:count], vectors
+def eigenvalue_place(matrix: np.ndarray, number: int, high: float, width: float) -> float:
+    """About where the eigenvalue ``number`` (from 1, falling) of a covariance is, to ``width``, by counting."""
+    low = 0.0
+    while high - low > width:
+        middle = (low + high) / 2
+        low, high = (middle, high) if count_above(matrix, middle) >= number else (low, middle)
+    return (low + high) / 2
+
+
+def leading_eigenpairs(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest eigenvalues above rounding error, falling, and their unit eigenvectors in columns.
+
+    Counting locates the largest eigenvalue and the next one.  Half of the way
+    between them bounds the interval around the largest; those too close to part
+    share an interval.  What was found is then taken out of the matrix, so that
+    small eigenvalues are told apart as well as large ones.
+    """
+    size, left = len(covariance), covariance
+    floor = 8 * size * _EPS * np.abs(covariance).sum(axis=1).max(initial=0)
+    values, vectors = np.zeros(0), np.zeros((size, 0))
+    while len(values) < count and (above := count_above(left, floor) if floor > 0 else 0):
+        high = np.abs(left).sum(axis=1).max() * (1 + 1e-6)
+        width = CLOSE * high
+        together, top = 1, eigenvalue_place(left, 1, high, width / 16)
+        bottom = top
+        while together < above and bottom - (after := eigenvalue_place(left, together + 1, bottom + width, width / 16)) < width:
+            together, bottom = together + 1, after
+        room = (bottom - (after if together < above else 0.0)) / 2
+        found, directions = eigenpairs_between(left, bottom - room, top + room, together, floor)
+        values, vectors = np.append(values, found), np.append(vectors, directions, axis=1)
+        left = left - (directions * found) @ directions.T
+    values, vectors = values[:count], vectors[:, :count]
+    return values, vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
 
 
 @dataclass(frozen=True)
