@@ -114,6 +114,9 @@ def leading_eigenpairs(covariance: np.ndarray, count: int) -> tuple[np.ndarray,
             together, bottom = together + 1, after
         room = (bottom - (after if together < above else 0.0)) / 2
         found, directions = eigenpairs_between(left, bottom - room, top + room, together, floor)
+        # Rounding leaves a trace of the larger ones in small ones; a factorisation in order removes it.
+        within, scale = np.linalg.qr(np.append(vectors, directions, axis=1))
+        directions = (within * np.sign(np.diag(scale)))[:, len(values) :]
         values, vectors = np.append(values, found), np.append(vectors, directions, axis=1)
         left = left - (directions * found) @ directions.T
     values, vectors = values[:count], vectors[:, :count]
