@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 _DAY_MICROS = DAY_SECONDS * 1_000_000
 
+# Days of the years 1 to 9999, counted from 1970-01-01.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
+
 DAY_PATTERN = "yyyy-MM-dd"
 MONTH_PATTERN = "yyyy-MM"
 
@@ -64,8 +67,9 @@ def week_start_of_label(label: str | Column) -> Column:
 
 
 def epoch_seconds_label(seconds: str | Column) -> Column:
-    """UTC day of epoch seconds as ``yyyy-MM-dd`` text."""
-    days = F.floor(_col(seconds) / F.lit(DAY_SECONDS)).cast("int")
+    """UTC day of epoch seconds as ``yyyy-MM-dd`` text; null beyond the calendar, as for times in microseconds."""
+    days = F.floor(_col(seconds) / F.lit(DAY_SECONDS))
+    days = F.when(days.between(F.lit(_FIRST_DAY), F.lit(_LAST_DAY)), days).cast("int")
     return F.date_format(F.date_from_unix_date(days), DAY_PATTERN)
 
 

@@ -28,7 +28,9 @@ def _known_repos(languages: DataFrame) -> DataFrame:
 
 
 def _date_mismatch() -> F.Column:
-    return F.unix_micros(F.col("committer.date")) != F.col("committer.time_sec") * F.lit(_MICROS)
+    # By whole seconds and the rest, as a time that is itself in microseconds would overflow when multiplied.
+    micros = F.unix_micros(F.col("committer.date"))
+    return (F.floor(micros / F.lit(_MICROS)) != F.col("committer.time_sec")) | (F.pmod(micros, F.lit(_MICROS)) != 0)
 
 
 # Rule names and the conditions that break them, in reporting order.
