@@ -66,11 +66,27 @@ def week_start_of_label(label: str | Column) -> Column:
     return F.date_format(F.date_sub(d, back), DAY_PATTERN)
 
 
-def epoch_seconds_label(seconds: str | Column) -> Column:
-    """UTC day of epoch seconds as ``yyyy-MM-dd`` text; null beyond the calendar, as for times in microseconds."""
+def calendar_day(seconds: str | Column) -> Column:
+    """UTC day number of epoch seconds; null beyond the calendar, as for times in microseconds."""
     days = F.floor(_col(seconds) / F.lit(DAY_SECONDS))
-    days = F.when(days.between(F.lit(_FIRST_DAY), F.lit(_LAST_DAY)), days).cast("int")
-    return F.date_format(F.date_from_unix_date(days), DAY_PATTERN)
+    return F.when(days.between(F.lit(_FIRST_DAY), F.lit(_LAST_DAY)), days).cast("int")
+
+
+def epoch_seconds_label(seconds: str | Column) -> Column:
+    """UTC day of epoch seconds as ``yyyy-MM-dd`` text; null beyond the calendar."""
+    return F.date_format(F.date_from_unix_date(calendar_day(seconds)), DAY_PATTERN)
+
+
+def month_number(date: Column) -> Column:
+    """Months since the year 0 of a ``DATE``, so that the next month is one more."""
+    return F.year(date) * F.lit(12) + F.month(date) - F.lit(1)
+
+
+def month_number_label(months: str | Column) -> Column:
+    """``yyyy-MM`` text of a month number; null stays null."""
+    number = _col(months)
+    text = F.format_string("%04d-%02d", F.floor(number / F.lit(12)).cast("int"), (F.pmod(number, F.lit(12)) + 1).cast("int"))
+    return F.when(number.isNotNull(), text)
 
 
 def ntz_to_instant(ntz: str | Column) -> Column:

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import DAY_SECONDS
@@ -86,22 +86,44 @@ def linked_points(points: DataFrame, spec: GapInput = GapInput(), width: int = D
     return with_previous(points, [spec.key], spec.time, width, "prev")
 
 
-def gap_totals(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SECONDS) -> DataFrame:
-    """Per ``(key, label)``: ``rows`` (joined rows) and ``gap_sum`` (sum of gaps, seconds)."""
-    counts, points = instants(rows, spec)
-    k, lab = spec.key, spec.label
-    gaps = linked_points(points, spec, width).select(
-        k,
-        lab,
-        F.lit(0).cast("long").alias("n"),
-        F.coalesce(F.col(spec.time) - F.col("prev"), F.lit(0)).cast("long").alias("gap"),
-    )
-    return (
-        counts.withColumn("gap", F.lit(0).cast("long"))
-        .unionByName(gaps)
-        .groupBy(k, lab)
-        .agg(F.sum("n").alias("rows"), F.sum("gap").alias("gap_sum"))
-    )
+def gap_totals(
+    rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SECONDS, size: str | None = None, tie: str | None = None
+) -> DataFrame:
+    """Per ``(key, label)``: ``rows`` (joined rows) and ``gap_sum`` (sum of gaps, seconds).
+
+    With ``size``, a column of non-negative numbers, also ``size_sum`` and
+    ``sized_gap_sum``, the sum of each row's gap times its size.  Rows of equal
+    time and label are then ordered by the column ``tie``, as the first of them has
+    the gap.
+
+    The rows are combined to distinct (time, label) pairs, and a window over each
+    range of ``width`` finds the gaps inside it.  What enters a range from before
+    is added on its summary, of which a key has as many as the calendar has ranges.
+    """
+    k, t, lab = spec.key, F.col(spec.time), spec.label
+    weight = F.col(spec.weight) if spec.weight else F.lit(1)
+    sized = [F.sum(F.col(size) * weight).alias("size_sum"), F.min_by(size, tie).alias("__size")] if size else []
+    points = rows.groupBy(k, spec.time, F.col(lab).cast("long").alias(lab)).agg(F.sum(weight).cast("long").alias("rows"), *sized)
+
+    within = Window.partitionBy(k, "__range").orderBy(spec.time, lab)
+    linked = points.withColumn("__range", F.floor(t / F.lit(width)).cast("long")).withColumn("__prev", F.lag(spec.time).over(within))
+    gap, enters = t - F.col("__prev"), F.col("__prev").isNull()
+    sums = [F.sum("rows").alias("rows"), F.sum(gap).alias("gap_sum"), F.min(F.when(enters, t)).alias("__first"), F.max(t).alias("__last")]
+    if size:
+        sums += [
+            F.sum("size_sum").alias("size_sum"),
+            F.sum(gap.cast("double") * F.col("__size")).alias("sized_gap_sum"),
+            F.max(F.when(enters, F.col("__size"))).alias("__size"),
+        ]
+    ranges = linked.groupBy(k, "__range", lab).agg(*sums)
+
+    earlier = Window.partitionBy(k).orderBy("__range").rangeBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("__enter", F.coalesce(F.col("__first") - F.max("__last").over(earlier), F.lit(0)))
+    totals = [F.sum("rows").alias("rows"), F.sum(F.coalesce("gap_sum", F.lit(0)) + F.col("__enter")).cast("long").alias("gap_sum")]
+    if size:
+        entering = F.coalesce(F.col("__enter").cast("double") * F.col("__size"), F.lit(0.0))
+        totals += [F.sum("size_sum").alias("size_sum"), F.sum(F.coalesce("sized_gap_sum", F.lit(0.0)) + entering).alias("sized_gap_sum")]
+    return ranges.groupBy(k, lab).agg(*totals)
 
 
 def gap_rows(rows: DataFrame, spec: GapInput = GapInput(), width: int = DAY_SECONDS) -> DataFrame:

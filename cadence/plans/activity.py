@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.labels import month_label
+from cadence.functions.labels import month_label, month_number, month_number_label, utc_date
 from cadence.operators.gaps import nearest_rank_percentiles
 from cadence.operators.ordered import running_sum, top_k_per_group
 from cadence.plans import inputs
@@ -226,3 +226,25 @@ def author_commit_delay_query(spark: SparkSession, folder: str) -> DataFrame:
     return shares.join(median.select("language", "median_delay"), "language").select(
         "language", "rows", "delayed_share", "median_delay"
     )
+
+
+def committer_turnover_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each language's circle of committers grows: who is new, stayed, returned or is gone, month by month.
+
+    Committers are told by e-mail.  A window orders the months in which a
+    committer was active in a language, at most one row per calendar month.
+    """
+    month = month_number(utc_date("date"))
+    people = inputs.commits(spark, folder, extra=("committer.email",)).where("email is not null and date is not null")
+    people = people.select("repo_name", "email", month.alias("month")).distinct()
+    tagged = inputs.tag(people, inputs.bridge(spark, folder), columns=("email", "month"), weighted=False)
+    active = tagged.where("language is not null").select("language", "email", "month").distinct()
+    months = Window.partitionBy("language", "email").orderBy("month")
+    before, after, m = F.lag("month").over(months), F.lead("month").over(months), F.col("month")
+    kind = F.when(before.isNull(), "newcomers").when(before == m - 1, "stayed").otherwise("returned")
+    left = F.when(after.isNull() | (after != m + 1), F.lit("gone"))
+    events = active.select("language", F.array(F.struct("month", kind.alias("kind")), F.struct((m + 1).alias("month"), left.alias("kind"))).alias("e"))
+    events = events.select("language", F.inline("e")).where("kind is not null")
+    of = {name: F.count_if(F.col("kind") == name).alias(name) for name in ("newcomers", "stayed", "returned", "gone")}
+    counted = events.groupBy("language", "month").agg(F.count_if(F.col("kind") != "gone").alias("active"), *of.values())
+    return counted.where("active > 0").withColumn("month", month_number_label("month"))

@@ -7,7 +7,9 @@ them together and returns the chart report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import day_label
@@ -15,8 +17,11 @@ from cadence.operators.gaps import gap_rows
 from cadence.operators.report import CHART_AFTER, CHART_BEFORE, CHART_LANGUAGES, cadence_report, first_rows
 from cadence.plans import inputs
 from cadence.plans.daily import CADENCE, daily_cadence
+from cadence.sources.loads import refresh
 from cadence.sources.nested import flatten, unnest
-from cadence.sources.snapshots import fresh_folder, materialize_once, read_snapshot, version_folder, write_snapshot
+from cadence.sources.snapshots import (
+    fresh_folder, materialize_once, read_snapshot, shared_folder, version_folder, write_snapshot,
+)
 from cadence.sources.tables import read_table, table_path
 
 # The repositories whose languages the job extracts (compared exactly).
@@ -193,3 +198,25 @@ def cadence_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """The end-to-end job over the tables in ``folder``; a rerun on unchanged tables reads its snapshots only."""
     sources = table_path(folder, inputs.COMMITS_TABLE), table_path(folder, inputs.LANGUAGES_TABLE)
     return cadence_job(spark, *sources, version_folder(spark, "cadence-job", *sources))
+
+
+def commits_by_load(source: DataFrame, copy: str) -> DataFrame:
+    """Refresh the saved copy of the commits at ``copy``; return ``load, rows, total_rows, new_repos`` per load.
+
+    ``new_repos`` counts the repositories that no earlier load has.
+    """
+    columns = [F.col("repo_name"), F.col("committer.time_sec").alias("time_sec"), F.col("committer.date").alias("date")]
+    saved = refresh(source, copy, columns)
+    rows = saved.groupBy("load").agg(F.count(F.lit(1)).alias("rows"))
+    first = saved.where("repo_name is not null").groupBy("repo_name").agg(F.min("load").alias("load"))
+    new = first.groupBy("load").agg(F.count(F.lit(1)).alias("new_repos"))
+    # One row per month, so one task can add them up.
+    total = F.sum("rows").over(Window.orderBy("load").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.join(new, "load", "left").select("load", "rows", total.alias("total_rows"), F.coalesce("new_repos", F.lit(0)).alias("new_repos"))
+
+
+def commits_snapshot_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads of the saved copy of the commits, after adding only those that it lacked; it stays in the shared folder."""
+    source = table_path(folder, inputs.COMMITS_TABLE)
+    name = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return commits_by_load(spark.read.parquet(source), f"{shared_folder(spark)}/commits-by-load-{name}")

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("repo_commits", "repo_languages", "commit_exports", "events", "part")
+TABLES = ("repo_commits", "repo_languages", "commit_exports", "commit_changes", "events", "part")
 
 
 def data_dir(scale: str) -> str:
