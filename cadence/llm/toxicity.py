@@ -13,6 +13,8 @@ words that occur in many toxic texts and hardly in clean ones.  Beginnings
 rather than words, because inflected forms of an insult are many.  Near copies
 count once there, or the words of one much-copied text would look telling.
 
+A text is as toxic as its worst passage: only the window of ``WINDOW`` words with
+the most entries counts, so that clean text around a passage doesn't hide it.
 A long clean text has a few entries by chance, but far apart.  How dense they
 stand in toxic texts is measured on the same sample, and occurrences count as
 far as they exceed a set share of that density.
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import share_package
-from cadence.llm.textscan import Block, blocks
+from cadence.llm.textscan import Block, blocks, mix, shingle_hashes
 from cadence.sources.snapshots import fresh_folder
 
 #: Labelled rows that are learned from, about; the only bound on what is read.
@@ -41,6 +43,8 @@ MIN_TEXTS, MIN_SHARE = 4, 0.004
 MIN_RATIO = 12.0
 #: Share of toxic texts' density of entries that clean texts may have by chance.
 CHANCE_SHARE = 0.2
+#: Words of the passage that a text is judged by.
+WINDOW = 100
 REJECT_AT = 0.7
 
 _SLOTS = 1 << 20
@@ -66,6 +70,22 @@ def _beginnings(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield k, low.hash_ranges(sums, begin[words], to) ^ np.uint64(k), words, first
 
 
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with a hash that near copies mostly share and other texts don't: of the minima of their word triples."""
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            hashes, rows, _ = shingle_hashes(block.lowered(), 3)
+            family = np.zeros(len(block), dtype=np.uint64)
+            for salt in range(1, 4):
+                lowest = np.full(len(block), np.iinfo(np.uint64).max, dtype=np.uint64)
+                np.minimum.at(lowest, rows, mix(hashes ^ np.uint64(salt)))
+                family = mix(family + lowest)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).slice(block.first, len(block)) for c in ("text", "toxic")), pa.array(family.view(np.int64))],
+                ["text", "toxic", "family"],
+            )
+
+
 def _count_entries(known: np.ndarray | None):
     """How many toxic and clean texts have each beginning: of toxic texts all, or of all texts the known ones."""
 
@@ -103,8 +123,28 @@ def _find_lexicon(sample: DataFrame) -> np.ndarray:
     return np.sort(telling.select("entry").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))
 
 
+def densest_windows(hits: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the first and the last word (exclusive) of its run of ``size`` words that holds the most of ``hits``.
+
+    ``hits`` are sorted indexes of words and ``first`` those of each text's
+    first word, with one entry more.  Of equal runs it is the earliest that
+    begins with a hit; without any, the text's beginning.
+    """
+    text = np.searchsorted(first, hits, side="right") - 1
+    held = np.searchsorted(hits, np.minimum(hits + size, first[text + 1])) - np.arange(len(hits))
+    order = np.lexsort((hits, -held, text))
+    best = order[np.flatnonzero(np.append(True, text[order][1:] != text[order][:-1])[: len(order)])]
+    begin = first[:-1].copy()
+    # A window keeps its length at the end of a text, if the text has it.
+    begin[text[best]] = np.maximum(np.minimum(hits[best], first[text[best] + 1] - size), first[text[best]])
+    return begin, np.minimum(begin + size, first[1:])
+
+
 class Measures:
-    """What there is to see of each text: occurrences of each lexicon's entries, the number of words, and the patterns."""
+    """What there is to see of each text: occurrences of each lexicon's entries, the number of words, and the patterns.
+
+    Occurrences and words are those of the text's densest window.
+    """
 
     def __init__(self, lexicon: np.ndarray):
         self.lexicon = lexicon
@@ -113,19 +153,19 @@ class Measures:
 
     def of(self, block: Block) -> np.ndarray:
         out = np.zeros((len(block), len(BEGINNINGS) + 4))
-        any_hit = None
-        for k, hashes, words, first in _beginnings(block):
-            any_hit = np.zeros(first[-1], dtype=bool) if any_hit is None else any_hit
+        found = []
+        for _, hashes, words, first in _beginnings(block):
             maybe = np.flatnonzero(self.slots[hashes & np.uint64(_SLOTS - 1)])
-            hit = words[maybe[np.isin(hashes[maybe], self.lexicon)]]
-            any_hit[hit] = True
-            out[:, k] = np.diff(np.searchsorted(hit, first))
-        out[:, -3] = np.diff(first)
-        out[:, -4] = np.diff(np.searchsorted(np.flatnonzero(any_hit), first))
+            found.append(words[maybe[np.isin(hashes[maybe], self.lexicon)]])
+        any_hit = np.unique(np.concatenate(found))
+        begin, end = densest_windows(any_hit, first, WINDOW)
+        for k, hits in enumerate([*found, any_hit]):
+            out[:, k] = np.searchsorted(hits, end) - np.searchsorted(hits, begin)
+        out[:, -3] = end - begin
         count = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[block.starts])
         out[:, -2] = count(_CAPITAL[block.data]) / np.maximum(count(_LETTER[block.data]), 1)
         marks = block.data == ord("!")
-        out[:, -1] = count(marks[:-1] & marks[1:] if len(marks) > 1 else marks) if len(marks) < 2 else count(np.append(marks[:-1] & marks[1:], False))
+        out[:, -1] = count(np.append(marks[:-1] & marks[1:], False)) if len(marks) else 0
         return out
 
 
@@ -233,12 +273,10 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     )
     share = min(1.0, rows / max(usable.count(), 1))
     drawn = usable.where(F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    # The lowest word hash is the same for most near copies of a text.
-    family = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w)))
     folder = fresh_folder(spark, "toxicity")
-    docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").select(
-        "text", "toxic", family.alias("family")
-    ).dropDuplicates(["family", "toxic"]).drop("family").write.parquet(folder)
+    drawn_texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    families = drawn_texts.mapInArrow(_families, "text string, toxic int, family long")
+    families.dropDuplicates(["family", "toxic"]).drop("family").write.parquet(folder)
     sample = spark.read.parquet(folder)
     measures = Measures(_find_lexicon(sample))
     seen = sample.mapInArrow(_measure(measures), "toxic int, seen array<double>").toArrow()
