@@ -33,19 +33,28 @@ from cadence.llm import share_package
 
 #: Lines in a window, and the summed length from which text surges.
 WINDOW, SURGE = 3, 40
+#: Characters of a menu's longest label.
+LABEL = 25
 
 # Elements whose content is never text of the page; annotations are a formula's source, which browsers don't show.
 _RAW = r"script|style|noscript|template|svg|iframe|object|annotation-xml|annotation|canvas|textarea|title|select|button"
 # Elements that hold something else than the main text.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-# Words in class and id that name such elements.
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|side-?bar|footer|masthead|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|login|share|sharing"
-    r"|social|related|recommended|comments?|comment-?list|respond|replies|reply|disqus|pagination|widget)(?:$|[\s_-])",
-    re.I,
-)
+# Class and id names tell such an element if they consist of these words, ...
+_COMMENTS = {"comment", "comments", "commentlist", "respond", "reply", "replies", "disqus"}
+_ASIDE_WORDS = _COMMENTS | {
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav", "navbar", "navigation",
+    "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "masthead", "cookie", "cookies", "consent", "gdpr", "notice", "popup",
+    "modal", "newsletter", "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "pagination",
+    "widget",
+}
+# ... alone or with these.  A name with any other word, such as "related-work", may be made from a heading.
+_PLAIN_WORDS = {
+    "area", "bar", "block", "box", "button", "buttons", "container", "form", "inner", "item", "items", "links", "list", "main",
+    "outer", "page", "post", "posts", "primary", "secondary", "section", "site", "top", "bottom", "wrap", "wrapper",
+}
+_HEADING = re.compile(r"h[1-6]")
 # Elements that flow inside a line; all others end it.
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -59,9 +68,10 @@ _INLINE = {
 # Elements that hold a part of the page; lines in the same one belong together.
 _CONTAINERS = {"html", "body", "div", "section", "article", "main", "td"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-# Comments, elements without text, declarations, tags, and tags with an unclosed quote.
+# Comments, empty drawings, elements without text, declarations, tags, and tags with an unclosed quote.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
     rf"|<(?P<raw>{_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
@@ -72,14 +82,26 @@ _NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*
 _SPACE = re.compile(r"\s+")
 
 
+def _named_aside(value: str, words: set[str]) -> bool:
+    for name in value.lower().split():
+        parts = set(filter(None, re.split(r"[-_\d]+", name)))
+        if parts & words and parts <= words | _PLAIN_WORDS or name.replace("-", "") in words:
+            return True
+    return False
+
+
 def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
     if tag in _ASIDE_TAGS or tag == "header" and not in_article:
         return True
-    if not rest or tag in ("html", "body", "article", "main"):
+    if not rest or tag in ("html", "body", "main") or _HEADING.fullmatch(tag):
         return False
+    # Articles are only left out as comments; their other names often speak of the page around them.
+    words = _COMMENTS if tag == "article" else _ASIDE_WORDS
     for name, *values in _NAMED.findall(rest):
         value = "".join(values)
-        if name.lower() == "role" and value.lower() in _ASIDE_ROLES or name.lower() in ("class", "id") and _ASIDE_NAMES.search(value):
+        if name.lower() == "role" and tag != "article" and value.lower() in _ASIDE_ROLES:
+            return True
+        if name.lower() in ("class", "id") and _named_aside(value, words):
             return True
     return False
 
@@ -165,6 +187,23 @@ def text_lines(page: str) -> tuple[list[str], np.ndarray, list[int], np.ndarray]
     return lines, sizes, homes, within
 
 
+def menu_lines(lines: list[str], lengths: np.ndarray) -> list[int]:
+    """Lines before the text begins that are a list of links with short labels: a menu, even inside an article.
+
+    Later lists are kept, as an article's sources are such lists too.
+    """
+    text = np.flatnonzero(lengths >= SURGE)
+    menu: list[int] = []
+    run: list[int] = []
+    for i in range(int(text[0]) + 1 if len(text) else 0):
+        if lines[i] and not lengths[i] and len(lines[i]) <= LABEL:
+            run.append(i)
+            continue
+        menu += run if len(run) >= WINDOW else []
+        run = []
+    return menu
+
+
 def main_text(page: str | None) -> str:
     """The lines of articles and those between surges and dives of the text lengths, joined by line feeds; empty if there are none."""
     if not page:
@@ -188,6 +227,7 @@ def main_text(page: str | None) -> str:
     kept = [s for s in stretches if s in kept or main.issuperset(homes[slice(*s)])]
     for begin, end in kept:
         taken[begin:end] = True
+    taken[menu_lines(lines, lengths)] = False
     return "\n".join(line for line, own in zip(lines, taken) if own)
 
 
