@@ -178,7 +178,8 @@ def test_daily_cadence_plan_runs_the_inputs_once_without_python(spark):
     plan = _plan(df)
     final = plan.split("isFinalPlan=true")[1].split("Initial Plan")[0]
     assert final.count("FileScan parquet [committer") == 1
-    assert "ReusedExchange" in final
+    # Combined instants, their ranges, and the ranges' summaries: nothing else is shuffled, and no branch runs twice.
+    assert final.count("Exchange hashpartitioning") == 3 and "ReusedExchange" not in final
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "struct<time_sec:bigint,date:timestamp>" in plan
 
