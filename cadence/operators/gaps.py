@@ -20,7 +20,7 @@ into one task.  Instead we use what the definition implies:
 
 Every branch reads that one aggregation, so the inputs are scanned and joined
 once.  Gap sums are exact 64-bit integers; the mean is their quotient.  The
-SQL form of the daily cadence states the same plan with ``GROUPING SETS``.
+SQL form of the daily cadence states the plan of :func:`gap_totals`.
 """
 
 from __future__ import annotations

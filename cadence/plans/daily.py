@@ -76,46 +76,41 @@ def daily_cadence(
     return out.orderBy("date_commit", "language") if ordered else out
 
 
-# The metric in Spark SQL.  {commits} and {bridge} are DataFrames passed by name.
+# The metric in Spark SQL.  {commits} and {bridge} are DataFrames passed by name.  A window over each range of
+# {width} seconds finds the gaps inside it; what enters a range from before is added on the range's summary.
 DAILY_CADENCE_SPARK_SQL = """
-WITH tagged AS (
+WITH points AS (
   SELECT b.language,
          c.time_sec,
-         CAST(floor(unix_micros(c.date) / 86400000000) AS BIGINT) AS day
+         CAST(floor(unix_micros(c.date) / 86400000000) AS BIGINT) AS day,
+         CAST(floor(c.time_sec / {width}) AS BIGINT) AS r,
+         count(*) AS n
   FROM {commits} c JOIN {bridge} b USING (repo_name, split)
-),
-grouped AS (
-  SELECT language, day, time_sec,
-         count(*) AS n,
-         nullif(min(coalesce(day, -4611686018427387904)), -4611686018427387904) AS first_label,
-         grouping(time_sec) AS per_label
-  FROM tagged
-  GROUP BY GROUPING SETS ((language, day), (language, time_sec))
-),
-points AS (
-  SELECT language, time_sec, first_label, CAST(floor(time_sec / {width}) AS BIGINT) AS r
-  FROM grouped
-  WHERE per_label = 0 AND time_sec IS NOT NULL
-),
-carry AS (
-  SELECT language, lead(r) OVER (PARTITION BY language ORDER BY r) AS r, last_t AS time_sec
-  FROM (SELECT language, r, max(time_sec) AS last_t FROM points GROUP BY language, r)
+  GROUP BY 1, 2, 3, 4
 ),
 linked AS (
-  SELECT language, first_label, is_real,
-         time_sec - lag(time_sec) OVER (PARTITION BY language, r ORDER BY is_real, time_sec) AS gap
-  FROM (SELECT language, r, time_sec, first_label, true AS is_real FROM points
-        UNION ALL
-        SELECT language, r, time_sec, CAST(NULL AS BIGINT), false FROM carry WHERE r IS NOT NULL)
+  SELECT *, lag(time_sec) OVER (PARTITION BY language, r ORDER BY time_sec, day) AS prev
+  FROM points
+),
+ranges AS (
+  SELECT language, r, day,
+         sum(n) AS n,
+         coalesce(sum(time_sec - prev), 0) AS gap,
+         min(time_sec) FILTER (WHERE prev IS NULL) AS first_t,
+         max(time_sec) AS last_t
+  FROM linked
+  GROUP BY language, r, day
 ),
-parts AS (
-  SELECT language, day, n, CAST(0 AS BIGINT) AS gap FROM grouped WHERE per_label = 1
-  UNION ALL
-  SELECT language, first_label, CAST(0 AS BIGINT), coalesce(gap, 0) FROM linked WHERE is_real
+entered AS (
+  SELECT language, day, n, gap,
+         first_t - max(last_t) OVER (
+           PARTITION BY language ORDER BY r RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+         ) AS enter_gap
+  FROM ranges
 ),
 per_day AS (
-  SELECT language, day, CAST(sum(gap) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS avg_time
-  FROM parts
+  SELECT language, day, CAST(sum(gap + coalesce(enter_gap, 0)) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS avg_time
+  FROM entered
   GROUP BY language, day
 )
 SELECT language, date_format(date_from_unix_date(CAST(day AS INT)), 'yyyy-MM-dd') AS date_commit, avg_time

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.labels import day_label
 from cadence.plans import inputs, reference_sql, variants
-from cadence.plans.daily import daily_cadence, daily_cadence_query, daily_cadence_sql
+from cadence.plans.daily import daily_cadence, daily_cadence_query, daily_cadence_sql, daily_cadence_sql_query
 from cadence.plans.extract import commit_gaps_query
 from cadence.plans.inputs import with_days
 from tests import brute
@@ -164,7 +164,10 @@ def test_split_join_path_on_real_tables(spark, scale):
 
 @pytest.mark.parametrize(
     "job",
-    [daily_cadence_query, commit_gaps_query, variants.gap_percentiles_query, variants.approx_gap_percentiles_query],
+    [
+        daily_cadence_query, daily_cadence_sql_query, commit_gaps_query, variants.gap_percentiles_query,
+        variants.approx_gap_percentiles_query,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_commits_are_scanned_once(spark, job):
