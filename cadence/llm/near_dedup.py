@@ -12,10 +12,11 @@ is reachable over links.  The work narrows down in steps:
 3. Meeting is followed to its end with one edge per document and band, never
    all pairs.  What results are neighbourhoods: no link leaves one.
 4. Inside a neighbourhood, a search walks along links.  For each document it
-   reaches, it estimates the similarity to all documents not yet reached from
-   the low ``BITS`` bits of their minima, packed into bit planes, and confirms
-   those in reach of the threshold on their full sets.  Documents found leave
-   the search, so a large group of near copies is soon exhausted.
+   reaches, it takes those not yet reached that share a rare shingle with it,
+   estimates the similarity from the low ``BITS`` bits of their minima, packed
+   into bit planes, and confirms those in reach of the threshold on their full
+   sets.  Documents found leave the search, so a large group of near copies is
+   soon exhausted, and unlinked texts of one template hardly meet.
 
 A neighbourhood too large for one task is split into blocks.  Each block is
 searched together with the next, which joins a large group of near copies from
@@ -107,33 +108,80 @@ def _sketch(words: int):
     return run
 
 
+class RareShingles:
+    """The sets that share one of the rarest shingles of a set.
+
+    Of a set's shingles, in order of how many sets have them, a linked set may
+    lack ``100 - percent`` percent at most.  So the two share one among that many
+    of the first shingles of each, and one more.  What a template puts into every
+    set comes last and brings nobody together.
+    """
+
+    def __init__(self, hashes: np.ndarray, first: np.ndarray, percent: int):
+        sizes = np.diff(first)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        _, shingle, sets = np.unique(hashes, return_inverse=True, return_counts=True)
+        rank = np.empty(len(sets), dtype=np.int64)
+        rank[np.argsort(sets, kind="stable")] = np.arange(len(sets))
+        ranked = np.sort((rows << 32) | rank[shingle]) & 0xFFFFFFFF
+        rare = np.arange(len(ranked)) - first[rows] <= (sizes - -(-percent * sizes // 100))[rows]
+        # A shingle of one set only brings nobody together either.
+        rare &= np.sort(sets)[ranked] > 1
+        self.shingles, rows = ranked[rare], rows[rare]
+        self.first = np.searchsorted(rows, np.arange(len(sizes) + 1))
+        self.sets = rows[np.argsort(self.shingles, kind="stable")]
+        self.counts = np.bincount(self.shingles, minlength=len(sets))
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def sharing(self, one: int, waiting: np.ndarray) -> np.ndarray:
+        """The waiting sets that share a rare shingle with set ``one``; sets that no longer wait are struck off."""
+        shingles = self.shingles[self.first[one] : self.first[one + 1]]
+        counts = self.counts[shingles]
+        found = self.sets[self._places(shingles, counts)]
+        stays = waiting[found]
+        found = found[stays]
+        left = np.bincount(np.repeat(np.arange(len(shingles)), counts)[stays], minlength=len(shingles))
+        self.sets[self._places(shingles, left)] = found
+        self.counts[shingles] = left
+        return np.unique(found)
+
+    def _places(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.repeat(self.starts[shingles] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 def search_links(ids: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set reachable over links from one with a smaller id: its id and that of the first set of its group."""
+    none = np.zeros(0, dtype=np.int64)
+    if len(ids) < 2:
+        return none, none
     sizes = np.diff(first)
-    packed = signatures(np.concatenate([minima(hashes[first[a] : first[min(a + 256, len(ids))]], first[a : min(a + 256, len(ids)) + 1] - first[a]) for a in range(0, len(ids), 256)], axis=1))
+    cuts = [*range(0, len(ids), 256), len(ids)]
+    packed = np.concatenate([signatures(minima(hashes[first[a] : first[b]], first[a : b + 1] - first[a])) for a, b in zip(cuts, cuts[1:])])
+    rare = RareShingles(hashes, first, percent)
+    waiting = np.ones(len(ids), dtype=bool)
     found, roots = [], []
-    left = np.argsort(ids, kind="stable")
-    while len(left):
-        root, left = left[0], left[1:]
+    for root in np.argsort(ids, kind="stable"):
+        if not waiting[root]:
+            continue
+        waiting[root] = False
         queue = [root]
-        while queue and len(left):
+        while queue:
             one = queue.pop()
+            near = rare.sharing(one, waiting)
+            if not len(near):
+                continue
+            near = near[estimated_similarity(packed[one], packed[near]) >= percent / 100 - SLACK]
             own = hashes[first[one] : first[one + 1]]
-            near = np.flatnonzero(estimated_similarity(packed[one], packed[left]) >= percent / 100 - SLACK)
-            linked = []
-            for part in np.array_split(near, len(near) // 512 + 1) if len(near) else []:
-                others = left[part]
+            for others in np.array_split(near, len(near) // 512 + 1) if len(near) else []:
                 start = np.concatenate([[0], np.cumsum(sizes[others])])
                 theirs = np.concatenate([hashes[first[i] : first[i + 1]] for i in others])
                 at = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
                 shared = np.add.reduceat((own[at] == theirs).astype(np.int64), start[:-1])
-                linked.append(part[100 * shared >= percent * (len(own) + sizes[others] - shared)])
-            if linked and len(hit := np.concatenate(linked)):
-                found.append(ids[left[hit]])
-                roots.append(np.full(len(hit), ids[root]))
-                queue.extend(left[hit])
-                left = np.delete(left, hit)
-    none = np.zeros(0, dtype=np.int64)
+                linked = others[100 * shared >= percent * (len(own) + sizes[others] - shared)]
+                found.append(ids[linked])
+                roots.append(np.full(len(linked), ids[root]))
+                queue.extend(linked)
+                waiting[linked] = False
     return np.concatenate([none, *found]), np.concatenate([none, *roots])
 
 
