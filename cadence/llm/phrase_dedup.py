@@ -14,8 +14,8 @@ the window's words go.
 3. Each shard compiles the passages into an Aho-Corasick automaton and streams
    its documents through it.  The automaton holds phrases of ``PHRASE`` words,
    one after the other; any window covers one of them whole.  From a phrase that
-   is found, the match is followed word by word in both directions, and counts
-   if it is a window long.
+   is found, the match is followed over the words around it in both directions,
+   and counts if it is a window long.
 
 Only documents that share a window with another are read again; a bit map of
 fixed size tells the others apart before anything is shuffled.
@@ -147,17 +147,24 @@ def split_words(text: str | None) -> list[str]:
 
 
 class Phrases:
-    """An automaton of the passages of a shard that finds every window of theirs in a document."""
+    """An automaton of the passages of a shard that finds every window of theirs in a document.
+
+    A window that covers a phrase lies within the words around it.  Places of a
+    phrase with the same words around are one, with the smallest owner, so that a
+    passage that repeats a few words over and over has few places.
+    """
 
     def __init__(self, passages: list[tuple[int, str]]):
-        self.passages = [(owner, split_words(text)) for owner, text in passages]
-        places: dict[str, list[tuple[int, int]]] = {}
-        for i, (_, words) in enumerate(self.passages):
+        places: dict[str, dict[tuple[int, tuple[str, ...]], int]] = {}
+        for owner, text in sorted(passages):
+            words = split_words(text)
             for at in range(0, len(words) - PHRASE + 1, PHRASE):
-                places.setdefault(f" {' '.join(words[at : at + PHRASE])} ", []).append((i, at))
+                low = max(0, at - WINDOW + PHRASE)
+                around = at - low, tuple(words[low : at + WINDOW])
+                places.setdefault(f" {' '.join(words[at : at + PHRASE])} ", {}).setdefault(around, owner)
         self.automaton = ahocorasick.Automaton()
         for phrase, where in places.items():
-            self.automaton.add_word(phrase, where)
+            self.automaton.add_word(phrase, [(owner, before, around) for (before, around), owner in where.items()])
         if places:
             self.automaton.make_automaton()
 
@@ -166,23 +173,23 @@ class Phrases:
         out = np.zeros(len(words), dtype=bool)
         if not len(self.automaton) or len(words) < WINDOW:
             return out
-        text = f" {' '.join(words)} "
+        text, words = f" {' '.join(words)} ", tuple(words)
         # The index of the word that ends before each space.
         ends = {at: i for i, at in enumerate(np.cumsum([len(w) + 1 for w in words]).tolist())}
-        reached: dict[tuple[int, int], int] = {}
         for end, places in self.automaton.iter(text):
-            last = ends[end]
-            for i, at in places:
-                owner, passage = self.passages[i]
-                shift = last - PHRASE + 1 - at
-                if owner >= doc_id or reached.get((i, shift), -1) >= last:
+            at = ends[end] - PHRASE + 1
+            for owner, before, around in places:
+                if owner >= doc_id:
                     continue
-                low, high = last - PHRASE + 1, last + 1
-                while low > 0 and low - shift > 0 and words[low - 1] == passage[low - 1 - shift]:
-                    low -= 1
-                while high < len(words) and high - shift < len(passage) and words[high] == passage[high - shift]:
-                    high += 1
-                reached[i, shift] = high - 1
+                # Where the words around would start; the match is as much of them as the document has.
+                start = at - before
+                low, high = max(start, 0), start + len(around)
+                if start < 0 or words[low:high] != around:
+                    low, high = at, at + PHRASE
+                    while low > max(start, 0) and words[low - 1] == around[low - 1 - start]:
+                        low -= 1
+                    while high < min(len(words), start + len(around)) and words[high] == around[high - start]:
+                        high += 1
                 if high - low >= WINDOW:
                     out[low:high] = True
         return out
