@@ -96,6 +96,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sources"),
         F.count_distinct(F.substring_index("origin", "/", 1)).alias("owners"),
     )
+    # Nothing above this join may group by value: Spark can then split the task of a key that a third of all documents have.
     example = (F.col("owners") >= SHARED_OWNERS) | (F.col("sources") >= SHARED_SOURCES)
     return spans.join(spread, "value_sha256").select(
         "doc_id", "kind", "start", "end", "value_sha256", "places", "sources", "owners",
@@ -111,6 +112,10 @@ def _digest(spans, kinds: list[str] | None):
     )
 
 
+def _count(field: str, value: str):
+    return F.size(F.filter("found", lambda s: s[field] == value))
+
+
 def summarise_secrets(docs: DataFrame) -> DataFrame:
     """For every row of ``docs``: how many candidates of each base kind it has, and where all of them are.
 
@@ -123,12 +128,11 @@ def summarise_secrets(docs: DataFrame) -> DataFrame:
     rank = F.array_position(F.lit([*KINDS, *MORE_KINDS]), F.col("kind"))
     per_doc = (
         scan_secrets(docs)
-        .distinct()
         .groupBy("doc_id")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("found"),
-            *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in KINDS),
-            *(F.count_if(F.col("verdict") == v).alias(f"n_{v}") for v in ("live", "example")),
+        .agg(F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "kind", "end", "value_sha256", "verdict"))).alias("found"))
+        .select(
+            "doc_id", "found", *(_count("kind", k).alias(f"n_{k}") for k in KINDS),
+            *(_count("verdict", v).alias(f"n_{v}") for v in ("live", "example")),
         )
     )
     counts = [F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS]
