@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm import share_package
@@ -32,6 +32,8 @@ from cadence.llm.textscan import IS_SPACE, LOWER_ASCII, Block, blocks
 
 #: Labelled rows of each language that are learned from, about; all if it has fewer.
 LANGUAGE_ROWS = 750
+#: Labelled rows of all languages together, at most about; their subwords are what reaches the driver, some 13 KB a row.
+TOTAL_ROWS = 24_000
 #: Words in the pieces that each training text gives besides itself.
 PIECES = (1, 3, 10, 40)
 SUBWORDS = (2, 3, 4)
@@ -149,16 +151,20 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, precision: float = PRECISI
     return factor, float(chance.max(axis=1)[order[good[-1]]]) if len(good) else 1.0
 
 
-def training_sample(docs: DataFrame, rows: int = LANGUAGE_ROWS) -> DataFrame:
-    """``text, lang`` of about ``rows`` rows of each language that have text and aren't held out, by a hash of the id."""
+def training_sample(docs: DataFrame, rows: int = LANGUAGE_ROWS, total: int = TOTAL_ROWS) -> DataFrame:
+    """``text, lang`` of about ``rows`` rows of each language that have text and aren't held out, by a hash of the id.
+
+    Languages too many for that share ``total`` rows evenly.
+    """
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.withColumn("wanted", F.least(F.lit(rows), F.lit(total) / F.count(F.lit(1)).over(Window.partitionBy())))
     place = F.pmod(F.xxhash64(F.lit(13), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return usable.select("text", "lang", place.alias("place")).join(F.broadcast(sizes), "lang").where(F.col("place") * F.col("size") < rows).select("text", "lang")
+    return usable.select("text", "lang", place.alias("place")).join(F.broadcast(sizes), "lang").where(F.col("place") * F.col("size") < F.col("wanted")).select("text", "lang")
 
 
 def learn(docs: DataFrame, rows: int = LANGUAGE_ROWS) -> Model:
-    """A model from about ``rows`` rows of each language; see :func:`training_sample`."""
+    """A model from about ``rows`` rows of each language, fewer if there are many; see :func:`training_sample`."""
     seen = training_sample(docs, rows).mapInArrow(
         _training_rows, "lang string, aside boolean, buckets array<smallint>, counts array<float>"
     ).toArrow()

@@ -16,6 +16,7 @@ row per source reaches the driver.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,6 +31,8 @@ SHARD_WORDS = 1_000_000
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 REPEATS = 2
+#: Sources whose shares are copied to every executor; those of more are joined like any table.
+BROADCAST_SOURCES = 100_000
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], budget: float, repeats: int = REPEATS) -> list[float]:
@@ -58,11 +61,22 @@ def apportion(votes: Sequence[float], seats: int) -> np.ndarray:
     if not len(votes) or votes.sum() <= 0:
         return np.zeros(len(votes), dtype=np.int64)
     got = np.floor(votes * seats / votes.sum() + 0.5).astype(np.int64)
-    while got.sum() < seats:
-        got[np.argmax(votes / (2 * got + 1))] += 1
-    while got.sum() > seats:
-        last = np.where(got > 0, votes / np.maximum(2 * got - 1, 1), np.inf)
-        got[len(votes) - 1 - np.argmin(last[::-1])] -= 1
+    spare = seats - int(got.sum())
+    if spare > 0:
+        quotients = list(zip((-votes / (2 * got + 1)).tolist(), range(len(votes))))
+        heapq.heapify(quotients)
+        for _ in range(spare):
+            i = quotients[0][1]
+            got[i] += 1
+            heapq.heapreplace(quotients, (-votes[i] / (2 * got[i] + 1), i))
+    elif spare < 0:
+        quotients = [(votes[i] / (2 * got[i] - 1), -i) for i in np.flatnonzero(got).tolist()]
+        heapq.heapify(quotients)
+        for _ in range(-spare):
+            i = -heapq.heappop(quotients)[1]
+            got[i] -= 1
+            if got[i]:
+                heapq.heappush(quotients, (votes[i] / (2 * got[i] - 1), -i))
     return got
 
 
@@ -129,7 +143,10 @@ def mix_sources(
     table = spark.createDataFrame(
         rows, "place int, source string, source_size long, target double, quota long, shards long"
     )
-    placed = sized.join(F.broadcast(table.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+    table = table.withColumnRenamed("source", "name")
+    placed = sized.join(
+        F.broadcast(table) if len(rows) <= BROADCAST_SOURCES else table, F.col("source").eqNullSafe(F.col("name"))
+    )
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     placed = placed.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.col("shards"))).drop("name", "shards")
 
