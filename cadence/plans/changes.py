@@ -124,3 +124,34 @@ def repo_key_authors_query(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("before") * 2 <= F.col("total")).alias("key_authors"),
         (F.max("lines") / F.max("total")).alias("top_share"),
     )
+
+
+def file_companions(raw_commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """``repo_name, path, companion, together, changes, share``: for each file, the one that changes with it most often.
+
+    A commit counts once per repository, with all paths of its rows.  Of equally
+    frequent companions, the first path in code-point order is taken.  Files that
+    only ever change alone have no row.  Pairs are formed inside one commit and
+    counted where they arise, before any shuffle.
+    """
+    own = raw_commits.where("repo_name is not null").select("repo_name", "commit").distinct()
+    named = changes.select("commit", F.filter(F.transform("files", lambda f: f["path"]), lambda path: path.isNotNull()).alias("paths"))
+    paths = named.groupBy("commit").agg(F.array_distinct(F.flatten(F.collect_set("paths"))).alias("paths"))
+    # A path is also paired with itself, which counts its changes.
+    pairs = own.join(paths, "commit").select("repo_name", "paths", F.explode("paths").alias("path")).select(
+        "repo_name", "path", F.explode("paths").alias("other")
+    )
+    counted = pairs.groupBy("repo_name", "path", "other").agg(F.count(F.lit(1)).alias("n"))
+    itself = F.col("other") == F.col("path")
+    best = F.min(F.when(~itself, F.struct((-F.col("n")).alias("rank"), "other")))
+    files = counted.groupBy("repo_name", "path").agg(best.alias("best"), F.max(F.when(itself, F.col("n"))).alias("changes"))
+    together = -F.col("best.rank")
+    return files.where("best is not null").select(
+        "repo_name", "path", F.col("best.other").alias("companion"), together.alias("together"), "changes",
+        (together / F.col("changes")).alias("share"),
+    )
+
+
+def file_companions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which file most often changes with each file of a repository: dependencies that the code doesn't state."""
+    return file_companions(inputs.raw_commits(spark, folder), read_named(spark, folder, CHANGES_TABLE))
