@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.sources.snapshots import shuffles_end_with_their_query
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``node, component`` where component is the smallest node reachable from ``node``.
@@ -67,11 +69,12 @@ _LONGEST = 1 << 61
 
 
 def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
-    """``node, depth``: the longest chain of edges behind each node of a directed graph.
+    """``node, depth, parents``: the longest chain of edges behind each distinct node of a directed graph.
 
-    ``edges`` holds ``child, parent`` pairs between nodes.  A node without
-    parents has depth 0, otherwise 1 + the largest depth of its parents.
-    Nodes on a cycle, or with a cycle behind them, get a null depth.
+    ``edges`` holds ``child, parent`` pairs; those from or to a node that is not
+    in ``nodes`` are ignored, and ``parents`` counts a node's distinct others.  A
+    node without parents has depth 0, otherwise 1 + the largest depth of its
+    parents.  Nodes on a cycle, or with a cycle behind them, get a null depth.
 
     Iterating one level per round would take as many rounds as the deepest
     chain (the length of a repository's history).  Instead every unresolved
@@ -81,7 +84,7 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Dat
     * turns edges into parents resolved in the round before into known depths,
       and resolves nodes whose edges are all gone,
     * drops an edge to an ancestor that a longer way over another parent reaches
-      too (only if that parent's name is the larger one, so that the parents of
+      too (only if that parent's number is the larger one, so that the parents of
       a node can't all stand in for each other),
     * lets an edge jump over an ancestor that has exactly one edge left, so that
       chains collapse in few rounds, keeping the longest weight per pair.
@@ -89,31 +92,49 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Dat
     In an acyclic graph the shallowest unresolved node always resolves, so a
     round that resolves nothing proves that the rest lies on or above a cycle.
 
-    A round writes one table to a new folder under ``work_dir`` with rows of three kinds: ``e``
+    Names are long and don't compress, so nodes are numbered first and the rounds
+    handle numbers only.  A round writes one table to a new folder under ``work_dir`` with rows of three kinds: ``e``
     (edge ``m <- p`` of weight ``w``), ``b`` (best depth ``w`` known for the
     unresolved ``m``) and ``r`` (``m`` was resolved in this round at depth
-    ``w``).  Resolved nodes are written once and not carried on.
+    ``w``).  It replaces the table of the last round but one.  Resolved nodes are
+    added to a table of their own and not carried on.
     """
     spark = nodes.sparkSession
     root = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    no_parent = F.lit(None).cast(edges.schema["parent"].dataType)
+    with shuffles_end_with_their_query(spark):
+        nodes.select("node").distinct().withColumn("m", F.monotonically_increasing_id()).write.parquet(f"{root}/names")
+        names = spark.read.parquet(f"{root}/names")
+        by_parent = edges.select("child", "parent").join(names.toDF("parent", "p"), "parent").select("child", "p")
+        by_parent.join(names.toDF("child", "m"), "child").select("m", "p").distinct().write.parquet(f"{root}/edges")
+        numbered = spark.read.parquet(f"{root}/edges")
+        _resolve_depths(names.where("node is not null").select("m"), numbered, root)
+    depths = spark.read.schema("m long, w long").parquet(f"{root}/resolved")
+    parents = numbered.groupBy("m").agg(F.count(F.lit(1)).alias("parents"))
+    return names.join(depths, "m", "left").join(parents, "m", "left").select(
+        "node", F.col("w").alias("depth"), F.coalesce("parents", F.lit(0)).alias("parents")
+    )
+
+
+def _resolve_depths(nodes: DataFrame, edges: DataFrame, root: str) -> None:
+    """Write ``m, w``, the depth of each node that has one, to the table ``resolved`` in ``root``."""
+    spark = nodes.sparkSession
 
     def rows(df: DataFrame, kind: str) -> DataFrame:
-        return df.select("m", "p" if "p" in df.columns else no_parent.alias("p"), "w", F.lit(kind).alias("kind"))
+        return df.select("m", "p" if "p" in df.columns else F.lit(None).cast("long").alias("p"), "w", F.lit(kind).alias("kind"))
 
     def plus(a: str, b: str):
         return F.least(F.col(a) + F.col(b), F.lit(_LONGEST))
 
-    first = edges.select(F.col("child").alias("m"), F.col("parent").alias("p"), F.lit(1).cast("long").alias("w")).distinct()
-    roots = nodes.select(F.col("node").alias("m"), F.lit(0).cast("long").alias("w")).join(first.select("m"), "m", "left_anti")
-    rows(first, "e").unionByName(rows(roots, "r")).write.parquet(f"{root}/round=0")
-    k, resolved = 0, []
+    first = edges.withColumn("w", F.lit(1).cast("long"))
+    roots = nodes.join(edges, "m", "left_anti").withColumn("w", F.lit(0).cast("long"))
+    rows(first, "e").unionByName(rows(roots, "r")).write.parquet(f"{root}/state-0")
+    k = 0
     while True:
-        state = spark.read.parquet(f"{root}/round={k}")
+        state = spark.read.parquet(f"{root}/state-{k % 2}")
         fresh = state.where("kind = 'r'").select("m", "w")
+        fresh.write.mode("append").parquet(f"{root}/resolved")
         if not fresh.limit(1).count():
             break
-        resolved.append(fresh)
         step = state.where("kind = 'e'").select("m", "p", "w").join(fresh.toDF("p", "depth"), "p", "left")
         gained = step.where("depth is not null").select("m", plus("w", "depth").alias("w"))
         best = state.where("kind = 'b'").select("m", "w").unionByName(gained).groupBy("m").agg(F.max("w").alias("best"))
@@ -134,11 +155,6 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Dat
         still = known.where("n is not null and best is not null").select("m", F.col("best").alias("w")).unionByName(passed)
         done = known.where("n is null").select("m", F.col("best").alias("w"))
         k += 1
-        rows(ahead, "e").unionByName(rows(still.groupBy("m").agg(F.max("w").alias("w")), "b")).unionByName(rows(done, "r")).write.parquet(
-            f"{root}/round={k}"
-        )
-    if not resolved:
-        return nodes.select("node", F.lit(None).cast("long").alias("depth"))
-    # One read of all rounds; each node was resolved in one of them.
-    depths = spark.read.parquet(root).where("kind = 'r'").select(F.col("m").alias("node"), F.col("w").alias("depth"))
-    return nodes.select("node").join(depths, "node", "left")
+        rows(ahead, "e").unionByName(rows(still.groupBy("m").agg(F.max("w").alias("w")), "b")).unionByName(rows(done, "r")).write.mode(
+            "overwrite"
+        ).parquet(f"{root}/state-{k % 2}")

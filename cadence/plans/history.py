@@ -132,19 +132,9 @@ def commit_generations(raw_commits: DataFrame, work_dir: str) -> DataFrame:
     chain of known parents behind a commit (0 without known parents) and null
     on or above a parent cycle.  Round states are written under ``work_dir``.
     """
-    nodes = raw_commits.select(F.col("commit").alias("node")).distinct()
-    links = (
-        raw_commits.select(F.col("commit").alias("child"), F.explode("parent").alias("parent"))
-        .where(F.col("parent").isNotNull())
-        .distinct()
-        .join(nodes.select(F.col("node").alias("parent")), "parent", "left_semi")
-    )
-    depth = longest_path_depth(nodes, links, work_dir)
-    counts = links.groupBy(F.col("child").alias("node")).agg(F.count(F.lit(1)).cast("int").alias("known_parents"))
-    return depth.join(counts, "node", "left").select(
-        F.col("node").alias("commit"),
-        F.col("depth").alias("generation"),
-        F.coalesce("known_parents", F.lit(0)).alias("known_parents"),
+    links = raw_commits.select(F.col("commit").alias("child"), F.explode("parent").alias("parent"))
+    return longest_path_depth(raw_commits.select(F.col("commit").alias("node")), links, work_dir).select(
+        F.col("node").alias("commit"), F.col("depth").alias("generation"), F.col("parents").cast("int").alias("known_parents")
     )
 
 

@@ -297,3 +297,12 @@ def test_depth_of_a_history_with_two_parents_each(spark, scratch):
     nodes = spark.createDataFrame([(f"c{i:03d}",) for i in range(300)], "node string")
     got = longest_path_depth(nodes, spark.createDataFrame(edges, "child string, parent string"), f"{scratch}/depth")
     assert {r.node: r.depth for r in got.collect()} == {f"c{i:03d}": i for i in range(300)}
+
+
+def test_rounds_of_a_long_chain_keep_only_two_states(spark, scratch):
+    edges = [(f"c{i:02d}", f"c{i - 1:02d}") for i in range(1, 40)]
+    nodes = spark.createDataFrame([(f"c{i:02d}",) for i in range(40)], "node string")
+    got = longest_path_depth(nodes, spark.createDataFrame(edges, "child string, parent string"), f"{scratch}/depth")
+    assert {r.node: r.depth for r in got.collect()} == {f"c{i:02d}": i for i in range(40)}
+    [root] = os.listdir(f"{scratch}/depth")
+    assert sorted(os.listdir(f"{scratch}/depth/{root}")) == ["edges", "names", "resolved", "state-0", "state-1"]
