@@ -15,9 +15,12 @@ from cadence.functions.labels import calendar_day, day_number_label
 from cadence.operators.gaps import GapInput, gap_totals
 from cadence.plans import inputs
 from cadence.plans.daily import CADENCE
+from cadence.sources.snapshots import fresh_folder, shuffles_end_with_their_query
 from cadence.sources.tables import read_named
 
 CHANGES_TABLE = "commit_changes"
+# Pairs of files that one query counts, about 1 GB of shuffle files.
+PAIRS_AT_ONCE = 50_000_000
 
 
 def _lines(files: Column) -> Column:
@@ -126,32 +129,55 @@ def repo_key_authors_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def file_companions(raw_commits: DataFrame, changes: DataFrame) -> DataFrame:
+def file_companions(raw_commits: DataFrame, changes: DataFrame, work_dir: str, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """``repo_name, path, companion, together, changes, share``: for each file, the one that changes with it most often.
 
     A commit counts once per repository, with all paths of its rows.  Of equally
     frequent companions, the first path in code-point order is taken.  Files that
-    only ever change alone have no row.  Pairs are formed inside one commit and
-    counted where they arise, before any shuffle.
+    only ever change alone have no row.
+
+    Two files can change together twice only if each changes twice, so pairs are
+    formed among such files alone; any other file takes the first path beside it.
+    A query counts about ``pairs_at_once`` pairs, each file with all its partners.
+    Steps are written to ``work_dir``, a new folder.
     """
-    own = raw_commits.where("repo_name is not null").select("repo_name", "commit").distinct()
+    spark = raw_commits.sparkSession
+    read = lambda step: spark.read.parquet(f"{work_dir}/{step}")
+    # Dealt by commit alone, the distinct rows need no second shuffle to meet their paths.
+    own = raw_commits.where("repo_name is not null").select("repo_name", "commit").repartition("commit").distinct()
     named = changes.select("commit", F.filter(F.transform("files", lambda f: f["path"]), lambda path: path.isNotNull()).alias("paths"))
-    paths = named.groupBy("commit").agg(F.array_distinct(F.flatten(F.collect_set("paths"))).alias("paths"))
-    # A path is also paired with itself, which counts its changes.
-    pairs = own.join(paths, "commit").select("repo_name", "paths", F.explode("paths").alias("path")).select(
-        "repo_name", "path", F.explode("paths").alias("other")
-    )
-    counted = pairs.groupBy("repo_name", "path", "other").agg(F.count(F.lit(1)).alias("n"))
-    itself = F.col("other") == F.col("path")
-    best = F.min(F.when(~itself, F.struct((-F.col("n")).alias("rank"), "other")))
-    files = counted.groupBy("repo_name", "path").agg(best.alias("best"), F.max(F.when(itself, F.col("n"))).alias("changes"))
-    together = -F.col("best.rank")
-    return files.where("best is not null").select(
-        "repo_name", "path", F.col("best.other").alias("companion"), together.alias("together"), "changes",
-        (together / F.col("changes")).alias("share"),
-    )
+    paths = named.groupBy("commit").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("paths")))).alias("paths"))
+    with shuffles_end_with_their_query(spark):
+        own.join(paths, "commit").select(F.monotonically_increasing_id().alias("id"), "repo_name", "paths").write.parquet(f"{work_dir}/touched")
+        first, second = F.get("paths", F.lit(0)), F.get("paths", F.lit(1))
+        each = read("touched").select("repo_name", F.explode("paths").alias("path"), first.alias("first"), second.alias("second"))
+        beside = F.when(F.col("path") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+        files = each.groupBy("repo_name", "path").agg(F.count(F.lit(1)).alias("changes"), F.min(beside).alias("beside"))
+        files.where("beside is not null").write.parquet(f"{work_dir}/files")
+        # Numbers rise with the paths, so that the smaller number is the first path.
+        often = read("files").where("changes > 1").orderBy("path").withColumn("file", F.monotonically_increasing_id())
+        often.write.parquet(f"{work_dir}/often")
+
+        several = read("touched").where(F.size("paths") > 1).select("id", "repo_name", F.explode("paths").alias("path"))
+        met = several.join(read("often").select("repo_name", "path", "file"), ["repo_name", "path"])
+        met.groupBy("id").agg(F.collect_list("file").alias("files")).where(F.size("files") > 1).select("files").write.parquet(f"{work_dir}/met")
+        size = F.size("files").cast("long")
+        parts = -(-(read("met").agg(F.sum(size * size).alias("n")).first()["n"] or 1) // pairs_at_once)
+        for part in range(parts):
+            mine = F.filter("files", lambda f: F.pmod(F.xxhash64(f), F.lit(parts)) == part)
+            pairs = read("met").select("files", F.explode(mine).alias("file")).select("file", F.explode("files").alias("other"))
+            counted = pairs.where("file <> other").groupBy("file", "other").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            best = counted.groupBy("file").agg(F.min(F.struct((-F.col("n")).alias("rank"), "other")).alias("best"))
+            best.select("file", "best.other", (-F.col("best.rank")).alias("together")).write.mode("append").parquet(f"{work_dir}/best")
+
+    columns = ["repo_name", "path", F.coalesce("companion", "beside").alias("companion"), F.coalesce("together", F.lit(1)).alias("together"), "changes"]
+    names = read("often").select(F.col("file").alias("other"), F.col("path").alias("companion"))
+    paired = read("often").join(read("best").join(names, "other"), "file", "left").select(*columns)
+    once = read("files").where("changes = 1").select("repo_name", "path", F.col("beside").alias("companion"), F.lit(1).cast("long").alias("together"), "changes")
+    return paired.unionByName(once).withColumn("share", F.col("together") / F.col("changes"))
 
 
 def file_companions_query(spark: SparkSession, folder: str) -> DataFrame:
     """Which file most often changes with each file of a repository: dependencies that the code doesn't state."""
-    return file_companions(inputs.raw_commits(spark, folder), read_named(spark, folder, CHANGES_TABLE))
+    work_dir = fresh_folder(spark, "file-companions")
+    return file_companions(inputs.raw_commits(spark, folder), read_named(spark, folder, CHANGES_TABLE), work_dir)
