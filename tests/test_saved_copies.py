@@ -65,6 +65,13 @@ def test_archived_files_of_other_folders_are_not_opened(spark, scratch):
     assert [tuple(r) for r in exports.archive_activity(chosen).collect()] == [("a/b", 2, 3, 7, 9)]
 
 
+def test_an_archive_is_written_by_many_tasks(spark, scratch):
+    rows = spark.range(250).selectExpr("'x.json' AS file_name", "id AS export_id", "'[]' AS body").coalesce(1)
+    exports.archive_exports(rows, f"{scratch}/archive")
+    files = [f for _, _, names in os.walk(f"{scratch}/archive") for f in names if f.startswith("part-")]
+    assert len(files) == 250 and len({f.split("-")[1] for f in files}) == 3
+
+
 def test_archive_activity_of_the_table(spark):
     got = {r["repo_name"]: tuple(r)[1:] for r in exports.export_archive_activity_query(spark, data_dir("sf0.001")).collect()}
     table = spark.read.parquet(f"{data_dir('sf0.001')}/commit_exports.parquet").where("file_name rlike '^exports/201[45]/'")
