@@ -129,6 +129,11 @@ def repo_key_authors_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _best(ranked: DataFrame) -> DataFrame:
+    """``file, rank, other``: of each file's partners, the one of the lowest rank, of equals the smallest number."""
+    return ranked.groupBy("file").agg(F.min(F.struct("rank", "other")).alias("best")).select("file", "best.*")
+
+
 def file_companions(raw_commits: DataFrame, changes: DataFrame, work_dir: str, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """``repo_name, path, companion, together, changes, share``: for each file, the one that changes with it most often.
 
@@ -136,9 +141,10 @@ def file_companions(raw_commits: DataFrame, changes: DataFrame, work_dir: str, p
     frequent companions, the first path in code-point order is taken.  Files that
     only ever change alone have no row.
 
-    Two files can change together twice only if each changes twice, so pairs are
-    formed among such files alone; any other file takes the first path beside it.
-    A query counts about ``pairs_at_once`` pairs, each file with all its partners.
+    Two files can change together twice only if each changes twice beside others,
+    so pairs are formed among such files alone; any other file takes the first path
+    beside it.  A pair is counted once, for both of its files.  A query counts about
+    ``pairs_at_once`` pairs, and the best partner over all queries is taken at the end.
     Steps are written to ``work_dir``, a new folder.
     """
     spark = raw_commits.sparkSession
@@ -152,28 +158,29 @@ def file_companions(raw_commits: DataFrame, changes: DataFrame, work_dir: str, p
         first, second = F.get("paths", F.lit(0)), F.get("paths", F.lit(1))
         each = read("touched").select("repo_name", F.explode("paths").alias("path"), first.alias("first"), second.alias("second"))
         beside = F.when(F.col("path") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-        files = each.groupBy("repo_name", "path").agg(F.count(F.lit(1)).alias("changes"), F.min(beside).alias("beside"))
+        files = each.groupBy("repo_name", "path").agg(F.count(F.lit(1)).alias("changes"), F.count("second").alias("shared"), F.min(beside).alias("beside"))
         files.where("beside is not null").write.parquet(f"{work_dir}/files")
         # Numbers rise with the paths, so that the smaller number is the first path.
-        often = read("files").where("changes > 1").orderBy("path").withColumn("file", F.monotonically_increasing_id())
+        often = read("files").where("shared > 1").drop("shared").orderBy("path").withColumn("file", F.monotonically_increasing_id())
         often.write.parquet(f"{work_dir}/often")
 
         several = read("touched").where(F.size("paths") > 1).select("id", "repo_name", F.explode("paths").alias("path"))
         met = several.join(read("often").select("repo_name", "path", "file"), ["repo_name", "path"])
-        met.groupBy("id").agg(F.collect_list("file").alias("files")).where(F.size("files") > 1).select("files").write.parquet(f"{work_dir}/met")
+        met.groupBy("id").agg(F.sort_array(F.collect_list("file")).alias("files")).where(F.size("files") > 1).select("files").write.parquet(f"{work_dir}/met")
         size = F.size("files").cast("long")
-        parts = -(-(read("met").agg(F.sum(size * size).alias("n")).first()["n"] or 1) // pairs_at_once)
+        parts = -(-(read("met").agg(F.sum(size * (size - 1)).alias("n")).first()["n"] or 1) // (2 * pairs_at_once))
         for part in range(parts):
-            mine = F.filter("files", lambda f: F.pmod(F.xxhash64(f), F.lit(parts)) == part)
-            pairs = read("met").select("files", F.explode(mine).alias("file")).select("file", F.explode("files").alias("other"))
-            counted = pairs.where("file <> other").groupBy("file", "other").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            best = counted.groupBy("file").agg(F.min(F.struct((-F.col("n")).alias("rank"), "other")).alias("best"))
-            best.select("file", "best.other", (-F.col("best.rank")).alias("together")).write.mode("append").parquet(f"{work_dir}/best")
+            mine = read("met").select("files", F.posexplode("files").alias("at", "file")).where(F.pmod(F.xxhash64("file"), F.lit(parts)) == part)
+            pairs = mine.select("file", F.explode(F.slice("files", F.col("at") + 2, F.size("files"))).alias("other"))
+            counted = pairs.groupBy("file", "other").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            ways = F.array(F.struct("file", "other"), F.struct(F.col("other").alias("file"), F.col("file").alias("other")))
+            _best(counted.select((-F.col("n")).alias("rank"), F.inline(ways))).write.mode("append").parquet(f"{work_dir}/best")
 
     columns = ["repo_name", "path", F.coalesce("companion", "beside").alias("companion"), F.coalesce("together", F.lit(1)).alias("together"), "changes"]
     names = read("often").select(F.col("file").alias("other"), F.col("path").alias("companion"))
-    paired = read("often").join(read("best").join(names, "other"), "file", "left").select(*columns)
-    once = read("files").where("changes = 1").select("repo_name", "path", F.col("beside").alias("companion"), F.lit(1).cast("long").alias("together"), "changes")
+    best = _best(read("best")).select("file", "other", (-F.col("rank")).alias("together"))
+    paired = read("often").join(best.join(names, "other"), "file", "left").select(*columns)
+    once = read("files").where("shared = 1").select("repo_name", "path", F.col("beside").alias("companion"), F.lit(1).cast("long").alias("together"), "changes")
     return paired.unionByName(once).withColumn("share", F.col("together") / F.col("changes"))
 
 
