@@ -2,9 +2,9 @@
 
 A load is the UTC month in which the source's rows were fetched.  Each is one
 ORC folder, complete when it has Spark's ``_SUCCESS`` marker.  A refresh asks the
-source only for rows outside the complete loads (the condition is pushed to the
-scan) and writes the others in order.  A load that a stop cut off has no marker,
-so the next refresh replaces it.
+source once, and only for rows outside the complete loads (the condition is pushed
+to the scan), and writes the others in order.  A load that a stop cut off has no
+marker, so the next refresh replaces it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.labels import month_label
-from cadence.sources.snapshots import SNAPSHOT_FORMAT, snapshot_complete, write_snapshot
+from cadence.sources.snapshots import SNAPSHOT_FORMAT, fresh_folder, snapshot_complete, write_snapshot
 
 
 def _start(load: str, months: int = 0) -> dt.datetime:
@@ -53,15 +53,22 @@ def refresh(source: DataFrame, copy: str, columns: list[Column], fetched: str =
     It holds ``columns`` of every source row, repeats included, and ``load``
     (``yyyy-MM``).  Rows without a ``fetched`` time belong to no load.  A load counts
     as over once it is written, so refresh after the month's end, or leave the
-    running month out of ``source``.
+    running month out of ``source``.  New rows pass through a folder under
+    ``spark.checkpoint.dir``, which is emptied at the end; a stop leaves them there.
     """
     spark = source.sparkSession
     complete = complete_loads(spark, copy)
     load = month_label(fetched)
     waiting = source.where(~_within(fetched, complete)) if complete else source
-    for row in waiting.select(load.alias("load")).where("load is not null").distinct().orderBy("load").collect():
-        rows = source.where(_within(fetched, [row["load"]])).select(*columns, F.lit(row["load"]).alias("load"))
-        write_snapshot(rows, f"{copy}/{row['load']}")
+    rows = waiting.select(*columns, load.alias("load")).where("load is not null")
+    # One pass over the source sorts its rows into loads; each is then added to the copy from there.
+    incoming = fresh_folder(spark, "incoming-loads")
+    rows.write.partitionBy("load").format(SNAPSHOT_FORMAT).save(incoming)
+    reader = spark.read.format(SNAPSHOT_FORMAT).schema(rows.drop("load").schema)
+    new = {f.split("/")[-2].removeprefix("load=") for f in reader.load(incoming).inputFiles()}
+    for name in sorted(new):
+        write_snapshot(reader.load(f"{incoming}/load={name}").withColumn("load", F.lit(name)), f"{copy}/{name}")
+    rows.limit(0).write.mode("overwrite").format(SNAPSHOT_FORMAT).save(incoming)  # the copy has them now
     paths = [f"{copy}/{load}" for load in complete_loads(spark, copy)]
     if not paths:
         return source.select(*columns, load.alias("load")).limit(0)

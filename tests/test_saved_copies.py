@@ -44,6 +44,25 @@ def test_copy_grows_by_loads_and_survives_stops(spark, scratch):
     assert got(later) == after and _times(f"{copy}/2015-01") == untouched
 
 
+def test_a_refresh_reads_the_source_once_however_many_loads_it_adds(spark, scratch):
+    rows = [("a", 1), ("a", 1), (None, 1), ("b", 2), ("a", 3), ("c", 5)]
+    table = _commits(spark, rows)
+    undated = table.limit(1).withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    given, read = table.unionByName(undated).collect(), spark.sparkContext.accumulator(0)
+
+    def row(r):
+        read.add(1)
+        return r
+
+    source = spark.createDataFrame(spark.sparkContext.parallelize(given, 2).map(row), table.schema)
+    got = extract.commits_by_load(source, f"{scratch}/copy")
+    assert read.value == len(given)
+    want = [("2015-01", 3, 3, 1), ("2015-02", 1, 4, 1), ("2015-03", 1, 5, 0), ("2015-05", 1, 6, 1)]
+    assert [tuple(r) for r in got.orderBy("load").collect()] == want and read.value == len(given)
+    copied = spark.read.orc(f"{scratch}/copy/2015-01")
+    assert sorted((r["repo_name"] or "", r["date"] is None) for r in copied.collect()) == [("", True), ("a", False), ("a", False)]
+
+
 def test_archived_files_of_other_folders_are_not_opened(spark, scratch):
     when = dt.datetime(2015, 1, 1)
     record = '[\n {"repo_name": "a/b", "time_sec": "%d"},\n {"repo_name": "a/b", "time_sec": "%d"}, {"repo_name": null, "time_sec": "1"}]'
