@@ -84,6 +84,18 @@ def test_archived_files_of_other_folders_are_not_opened(spark, scratch):
     assert [tuple(r) for r in exports.archive_activity(chosen).collect()] == [("a/b", 2, 3, 7, 9)]
 
 
+def test_archived_files_are_parsed_once_and_odd_ones_add_nothing(spark):
+    record = '{"repo_name": %s, "time_sec": %s}'
+    good = ", ".join([record % ('"a"', '" 5 "'), record % ('"a"', 5), record % ('"a"', '"-3"'), record % ('"A"', 8)])
+    odd = ", ".join([record % ("null", 1), record % ('"b"', "null"), record % ('"a"', '"n/a"'), "7", "null", '{"time_sec": 2}'])
+    bodies = [("x", f"[{good}]"), ("x", f"[{good}]"), ("y", f"[{odd}]"), ("z", "[]"), ("z", None), ("z", "[{"), (None, f"[{record % ('"a"', 9)}]")]
+    table = spark.createDataFrame(bodies, "file_name string, body string").selectExpr("file_name", "monotonically_increasing_id() AS export_id", "body")
+    got = exports.archive_activity(table)
+    assert {tuple(r) for r in got.collect()} == {("a", 1, 3, -3, 9), ("A", 1, 1, 8, 8)}
+    assert exports.archive_activity(table.where("false")).count() == 0
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType(ArrayType") == 1
+
+
 def test_an_archive_is_written_by_many_tasks(spark, scratch):
     rows = spark.range(250).selectExpr("'x.json' AS file_name", "id AS export_id", "'[]' AS body").coalesce(1)
     exports.archive_exports(rows, f"{scratch}/archive")
