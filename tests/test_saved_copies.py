@@ -103,6 +103,22 @@ def test_an_archive_is_written_by_many_tasks(spark, scratch):
     assert len(files) == 250 and len({f.split("-")[1] for f in files}) == 3
 
 
+def test_an_archive_is_listed_by_few_tasks(spark, scratch):
+    rows = spark.range(50).selectExpr("concat('x', id, '.json') AS file_name", "id AS export_id", "'[]' AS body")
+    exports.archive_exports(rows, f"{scratch}/archive")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        chosen = exports.archived_exports(spark, f"{scratch}/archive", ["x1"])
+    finally:
+        spark.sparkContext.setJobGroup("others", "")
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert [status.getStageInfo(stage).numTasks for stage in stages] == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+    assert spark.conf.get(setting) == before and chosen.count() == 11
+
+
 def test_archive_activity_of_the_table(spark):
     got = {r["repo_name"]: tuple(r)[1:] for r in exports.export_archive_activity_query(spark, data_dir("sf0.001")).collect()}
     table = spark.read.parquet(f"{data_dir('sf0.001')}/commit_exports.parquet").where("file_name rlike '^exports/201[45]/'")
